@@ -50,13 +50,15 @@ def ordered_audit(wh: Warehouse, name: str) -> DataFrame:
     return stored.select(*columns, "status", "reason")
 
 
-def kept(wh: Warehouse, name: str) -> DataFrame:
+def kept(wh: Warehouse, name: str, exclude: str | None = None) -> DataFrame:
     """Kept rows of a load, read through partition pruning on ``status``.
 
-    Lines and orders accepted by ingest batches are part of the table too."""
+    Lines and orders accepted by committed ingest batches are part of the table
+    too, except those of batch ``exclude`` (so that a replayed batch is judged
+    against the state before it)."""
     _, columns = LOAD_RULES[name]
     base = wh.read_base(audit_table(name)).where("status = 'kept'").select(*columns)
-    ids = wh.committed()
+    ids = [i for i in wh.committed() if i != exclude]
     for frame in wh._batch_frames(name, ids):
         base = base.unionByName(frame.select(*columns))
     return base
@@ -81,5 +83,14 @@ def loaded(spark: SparkSession, data_dir: str) -> Warehouse:
     return wh if wh is not None else build_warehouse(spark, data_dir)
 
 
+def fact_rows(wh: Warehouse, exclude: str | None = None) -> DataFrame:
+    """The stored fact table plus committed ingest batches."""
+    base = wh.read_base(FACT).select(*FACT_COLUMNS)
+    ids = [i for i in wh.committed() if i != exclude]
+    for frame in wh._batch_frames(FACT, ids):
+        base = base.unionByName(frame.select(*FACT_COLUMNS))
+    return base
+
+
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded(spark, data_dir).read(FACT)

@@ -15,12 +15,21 @@ from pyspark.sql import functions as F
 from salesmart.session import ensure_checkpoint_dir
 
 
-def dense_rank_ids(df: DataFrame, key: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Number the rows of ``df`` 1..n in ascending ``key`` order (keys must be distinct)."""
+def dense_rank_ids(df: DataFrame, key: str, out: str, partitions: int | None = None,
+                   dedupe: bool = False) -> DataFrame:
+    """Number the rows of ``df`` 1..n in ascending ``key`` order.
+
+    Keys must be distinct, or ``dedupe`` keeps one row per key (copies must be
+    identical); the de-duplication reuses the range partitioning, so it costs
+    no second shuffle.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n_parts, F.col(key)).sortWithinPartitions(key).checkpoint(eager=True)
+    ranged = df.repartitionByRange(n_parts, F.col(key))
+    if dedupe:
+        ranged = ranged.dropDuplicates([key])
+    ordered = ranged.sortWithinPartitions(key).checkpoint(eager=True)
     positioned = ordered.select("*", F.spark_partition_id().alias("_part"),
                                 F.monotonically_increasing_id().alias("_mono"))
     counts = dict(positioned.groupBy("_part").count().collect())
