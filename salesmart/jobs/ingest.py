@@ -37,11 +37,14 @@ def _append_accepted(wh: Warehouse, accepted: DataFrame, headers: DataFrame, bat
     wh.save_batch(build_fact(orders, accepted.select(*LINE_COLUMNS), products, types), context.FACT, batch_id)
 
 
-def apply_incoming_lines(wh: Warehouse, rows: DataFrame, batch_id: str) -> DataFrame:
-    """Judge and apply one batch of directly inserted lines; returns the verdicts."""
+def apply_incoming_lines(wh: Warehouse, rows: DataFrame, batch_id: str,
+                         history: DataFrame | None = None) -> DataFrame:
+    """Judge and apply one batch of directly inserted lines; returns the verdicts.
+
+    ``history`` is the verdicts of earlier batches of the same input stream."""
     judged = ingest.judge_incoming_lines(
         rows, context.kept(wh, "sales_orders", batch_id), context.kept(wh, "sales_lines", batch_id),
-        context.kept(wh, "products", batch_id))
+        context.kept(wh, "products", batch_id), history=history)
     wh.save_batch(judged, "incoming_lines_verdicts", batch_id)
     staged = wh.read_batch("incoming_lines_verdicts", batch_id)
     accepted = staged.where(F.col("status") == ingest.ACCEPTED)
@@ -53,11 +56,12 @@ def apply_incoming_lines(wh: Warehouse, rows: DataFrame, batch_id: str) -> DataF
     return staged.select(*INCOMING_COLUMNS)
 
 
-def apply_order_requests(wh: Warehouse, requests: DataFrame, batch_id: str) -> DataFrame:
+def apply_order_requests(wh: Warehouse, requests: DataFrame, batch_id: str,
+                         id_base: DataFrame | None = None, numbered_before: int = 0) -> DataFrame:
     """Judge and apply one batch of order requests; returns the verdicts."""
     judged = ingest.judge_order_requests(
         requests, context.kept(wh, "sales_orders", batch_id), context.kept(wh, "sales_lines", batch_id),
-        context.kept(wh, "products", batch_id))
+        context.kept(wh, "products", batch_id), id_base=id_base, numbered_before=numbered_before)
     wh.save_batch(judged, "order_request_verdicts", batch_id)
     staged = wh.read_batch("order_request_verdicts", batch_id)
     accepted = staged.where(F.col("status") == ingest.ACCEPTED)

@@ -8,6 +8,26 @@ from pyspark.sql import functions as F
 from salesmart.operators.broadcast import small_side
 
 
+def number_by_file(scan: DataFrame, name: str = "source_row", start: int = 0) -> DataFrame:
+    """Number rows ``start + 1, start + 2, ...`` in (``_file``, ``_row_index``) order.
+
+    ``scan`` carries the file path and the row's index inside its file (for
+    example one micro-batch of a file stream). Per-file counts are one small
+    aggregate; each file is shifted by the rows of the files before it.
+    """
+    counts = {r["_file"]: r["n"] for r in scan.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, running = [], start
+    for path in sorted(counts):
+        offsets.append((path, running))
+        running += counts[path]
+    if not offsets:
+        return scan.withColumn(name, F.lit(None).cast("long")).drop("_file", "_row_index")
+    table = scan.sparkSession.createDataFrame(offsets, "_file string, _offset long")
+    joined = scan.join(small_side(table, known_rows=len(offsets)), "_file")
+    return (joined.withColumn(name, F.col("_offset") + F.col("_row_index") + 1)
+            .drop("_file", "_row_index", "_offset"))
+
+
 def with_source_row(df: DataFrame, name: str = "source_row") -> DataFrame:
     """Add the row's 1-based position in file order.
 
@@ -21,13 +41,4 @@ def with_source_row(df: DataFrame, name: str = "source_row") -> DataFrame:
                      F.col("_metadata.row_index").alias("_row_index"))
     if len(files) <= 1:
         return scan.withColumn(name, F.col("_row_index") + 1).drop("_file", "_row_index")
-    counts = {r["_file"]: r["n"] for r in scan.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = [], 0
-    for path in sorted(counts):
-        offsets.append((path, running))
-        running += counts[path]
-    spark = df.sparkSession
-    table = spark.createDataFrame(offsets, "_file string, _offset long")
-    joined = scan.join(small_side(table, known_rows=len(offsets)), "_file")
-    return (joined.withColumn(name, F.col("_offset") + F.col("_row_index") + 1)
-            .drop("_file", "_row_index", "_offset"))
+    return number_by_file(scan, name)

@@ -85,11 +85,20 @@ def backfill_order_headers(rows: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def judge_incoming_lines(rows: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame,
-                         open_time: str = OPEN_TIME, close_time: str = CLOSE_TIME) -> DataFrame:
+                         open_time: str = OPEN_TIME, close_time: str = CLOSE_TIME,
+                         history: DataFrame | None = None) -> DataFrame:
     """One row per incoming row with the order's date and time, status, reason
-    and whether the row creates a new header."""
+    and whether the row creates a new header.
+
+    ``history`` holds the verdicts of rows that arrived before this batch
+    (``source_row``, ``line_id``, ``order_id``, ``requested_at``, ``reason``);
+    they count as earlier rows for line-id reuse and first arrivals.
+    """
     stored = lines.select("line_id", F.lit(True).alias("_stored"))
-    first_use = (rows.where(F.col("line_id").isNotNull()).groupBy("line_id")
+    uses = rows.select("line_id", "source_row")
+    if history is not None:
+        uses = uses.unionByName(history.select("line_id", "source_row"))
+    first_use = (uses.where(F.col("line_id").isNotNull()).groupBy("line_id")
                  .agg(F.min("source_row").alias("_first_use")))
     checked = (rows.join(_known_products(products), "product_id", "left")
                .join(stored, "line_id", "left")
@@ -100,7 +109,11 @@ def judge_incoming_lines(rows: DataFrame, orders: DataFrame, lines: DataFrame, p
              .when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit("unknown_product"))
              .when(invalid_id, F.lit("invalid_line_id")))
     checked = checked.withColumn("_early", early)
-    firsts = _first_arrival(checked, F.col("_early").isNull())
+    passing = checked.where(F.col("_early").isNull()).select("order_id", "requested_at", "source_row")
+    if history is not None:
+        passed_before = F.col("reason").isNull() | (F.col("reason") == "outside_working_hours")
+        passing = passing.unionByName(history.where(passed_before).select("order_id", "requested_at", "source_row"))
+    firsts = _first_arrival(passing)
     joined = _with_headers(checked, orders).join(firsts, "order_id", "left")
     has_header = F.col("_has_header")
     order_date = F.when(has_header, F.col("_h_date")).otherwise(F.to_date("_first_at"))
@@ -114,15 +127,28 @@ def judge_incoming_lines(rows: DataFrame, orders: DataFrame, lines: DataFrame, p
         "source_row", "line_id", "order_id", "order_date", "order_time",
         F.when(accepted, ACCEPTED).otherwise(REJECTED).alias("status"), "reason",
         (accepted & ~has_header & (F.col("source_row") == F.col("_first_row"))).alias("new_header"),
-        "product_id", "quantity")
+        "product_id", "quantity", "requested_at")
+
+
+def request_id_base(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row: the largest stored order id and line id (0 for empty tables)."""
+    return orders.agg(F.coalesce(F.max("order_id"), F.lit(0).cast("long")).alias("_max_order")).crossJoin(
+        lines.agg(F.coalesce(F.max("line_id"), F.lit(0).cast("long")).alias("_max_line")))
 
 
 def judge_order_requests(requests: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame,
-                         open_time: str = OPEN_TIME, close_time: str = CLOSE_TIME) -> DataFrame:
-    """Number distinct requests in id order after the largest stored ids, and judge them."""
+                         open_time: str = OPEN_TIME, close_time: str = CLOSE_TIME,
+                         id_base: DataFrame | None = None, numbered_before: int = 0) -> DataFrame:
+    """Number distinct requests in id order after the largest stored ids, and judge them.
+
+    ``id_base`` (one row, ``_max_order`` and ``_max_line``) fixes the ids the
+    numbering starts from, and ``numbered_before`` how many requests earlier
+    batches of the same stream already numbered.
+    """
     numbered = dense_rank_ids(requests, "request_id", "_r", dedupe=True)
-    top = orders.agg(F.coalesce(F.max("order_id"), F.lit(0).cast("long")).alias("_max_order")).crossJoin(
-        lines.agg(F.coalesce(F.max("line_id"), F.lit(0).cast("long")).alias("_max_line")))
+    if numbered_before:
+        numbered = numbered.withColumn("_r", F.col("_r") + F.lit(numbered_before))
+    top = id_base if id_base is not None else request_id_base(orders, lines)
     with_ids = (numbered.crossJoin(F.broadcast(top))  # one row
                 .join(_known_products(products), "product_id", "left"))
     order_time = stamp_time(F.col("requested_at"))

@@ -31,7 +31,7 @@ FROM il WHERE order_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM kept_orders o WHERE o.order_id = il.order_id)
 GROUP BY order_id"""
 
-INGEST_INCOMING_LINES_SQL = f""", {_INCOMING},
+_JUDGED_LINES = f"""{_INCOMING},
 chk AS (
   SELECT il.*,
          CASE WHEN il.order_id IS NULL THEN 'null_order_id'
@@ -49,7 +49,9 @@ j AS (
          CASE WHEN o.order_id IS NOT NULL THEN o.order_time ELSE {_STAMP.format("f.first_at")} END AS otime
   FROM chk c LEFT JOIN kept_orders o ON c.order_id = o.order_id LEFT JOIN firsts f ON c.order_id = f.order_id),
 r AS (SELECT *, coalesce(early, CASE WHEN {_OUTSIDE.format("otime")} THEN 'outside_working_hours' END) AS reason
-      FROM j)
+      FROM j)"""
+
+INGEST_INCOMING_LINES_SQL = f""", {_JUDGED_LINES}
 SELECT source_row, line_id, order_id, odate AS order_date, otime AS order_time,
        CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
        reason IS NULL AND NOT has_header AND source_row = first_row AS new_header
@@ -85,3 +87,39 @@ UNION ALL SELECT 'busiest_times', (SELECT count(*) FROM (
 UNION ALL SELECT 'seasonal_top_products', (SELECT count(*) FROM (
   SELECT DISTINCT name, season FROM sales_fact WHERE name IN (SELECT name FROM top_names WHERE name IS NOT NULL)))
 UNION ALL SELECT 'price_quantity', (SELECT count(*) FROM (SELECT DISTINCT name FROM sales_fact))"""
+
+
+# Streaming runs must end with exactly the batch results.
+STREAM_INGEST_LINES_SQL = INGEST_INCOMING_LINES_SQL
+STREAM_ORDER_REQUESTS_SQL = INGEST_ORDER_REQUESTS_SQL
+
+STREAM_BUSIEST_TIMES_SQL = f""", {_JUDGED_LINES},
+cells AS (
+  SELECT order_id, order_date, order_time FROM sales_fact
+  UNION ALL SELECT order_id, odate, otime FROM r WHERE reason IS NULL)
+SELECT CAST(dayofweek(order_date) + 1 AS INTEGER) AS day_of_week, CAST(substr(order_time, 1, 2) AS INTEGER) AS order_hour,
+       CASE WHEN CAST(substr(order_time, 1, 2) AS INTEGER) BETWEEN 12 AND 14 THEN 'Lunch'
+            WHEN CAST(substr(order_time, 1, 2) AS INTEGER) BETWEEN 18 AND 20 THEN 'Dinner' ELSE 'Other' END
+         AS time_period,
+       count(*) AS order_count, count(DISTINCT order_id) AS distinct_orders
+FROM cells GROUP BY ALL ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
+
+STREAM_DEDUP_REQUESTS_SQL = """
+SELECT DISTINCT request_id, product_id, quantity, requested_at FROM order_requests"""
+
+_JUDGED_REQUESTS = """,
+req AS (SELECT DISTINCT request_id, product_id, quantity, requested_at FROM order_requests),
+judged AS (
+  SELECT q.*, p.price, date_trunc('hour', q.requested_at) AS window_start,
+         CASE WHEN p.product_id IS NULL THEN 'unknown_product'
+              WHEN NOT (strftime(q.requested_at, '%H:%M:%S') BETWEEN '10:00:00' AND '23:00:00')
+              THEN 'outside_working_hours' END AS reason
+  FROM req q LEFT JOIN kept_products p ON q.product_id = p.product_id)"""
+
+STREAM_HOURLY_SALES_SQL = _JUDGED_REQUESTS + """
+SELECT window_start, count(*) AS requests, sum(quantity) AS quantity,
+       CAST(sum(CAST(price AS DECIMAL(12,2)) * quantity) AS DOUBLE) AS revenue
+FROM judged WHERE reason IS NULL GROUP BY window_start"""
+
+STREAM_REJECT_MONITOR_SQL = _JUDGED_REQUESTS + """
+SELECT window_start, reason, count(*) AS rejected FROM judged WHERE reason IS NOT NULL GROUP BY ALL"""

@@ -116,6 +116,16 @@ class Warehouse:
             raise KeyError(f"table {table!r} has no rows in this warehouse")
         return df
 
+    def read_batches(self, table: str, ids: list[str]) -> DataFrame | None:
+        """Rows of the given committed batches of ``table``, or None if there are none."""
+        frames = self._batch_frames(table, ids)
+        if not frames:
+            return None
+        df = frames[0]
+        for frame in frames[1:]:
+            df = df.unionByName(frame)
+        return df
+
     def read_batch(self, table: str, batch_id: str) -> DataFrame:
         """Rows of one batch, committed or not (used to finish a batch)."""
         batches = self.spark.read.parquet(self.path(f"{table}__batches"))
