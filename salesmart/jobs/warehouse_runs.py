@@ -41,15 +41,14 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage(name: str, rows_in: DataFrame, outcome: DataFrame | None, ok: str = "kept") -> DataFrame:
-    n_in = rows_in.agg(F.count(F.lit(1)).alias("rows_in"))
+    n_in = rows_in.agg(F.count(F.lit(1))).scalar()
     if outcome is None:
-        counts = n_in.select("rows_in", F.lit(0).cast("long").alias("accepted"),
-                             F.lit(0).cast("long").alias("rejected"))
+        counts = rows_in.sparkSession.range(1).select(F.lit(0).cast("long").alias("accepted"),
+                                                      F.lit(0).cast("long").alias("rejected"))
     else:
-        tallies = outcome.agg(F.count(F.when(F.col("status") == ok, 1)).alias("accepted"),
-                              F.count(F.when(F.col("status") != ok, 1)).alias("rejected"))
-        counts = n_in.crossJoin(tallies)
-    return counts.select(F.lit(name).alias("stage"), "rows_in", "accepted", "rejected")
+        counts = outcome.agg(F.count(F.when(F.col("status") == ok, 1)).alias("accepted"),
+                             F.count(F.when(F.col("status") != ok, 1)).alias("rejected"))
+    return counts.select(F.lit(name).alias("stage"), n_in.alias("rows_in"), "accepted", "rejected")
 
 
 def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,16 +36,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return labels.withColumnRenamed("label", "component")
 
 
-def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                      max_rounds: int = 1000, check_every: int = 10) -> DataFrame:
+def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+                      max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
     """Stationary vector of the damped random walk on a weighted graph.
 
     From node a the walker moves to b with probability w(a,b) / sum_c w(a,c);
-    a node without out-links moves to every node equally (written out as
-    explicit edges, so each round is one join and one aggregation over the
-    previous vector); with probability ``1 - damping`` it jumps to a uniformly
-    chosen node. Power iteration until the L1 change over ``check_every``
-    rounds is below ``tol``. Returns ``(node, score)``.
+    a node without out-links moves to every node equally; with probability
+    ``1 - damping`` it jumps to a uniformly chosen node. Each round is one
+    join and one aggregation over the previous vector, plus the mass on
+    nodes without out-links as a scalar subquery; every round is
+    checkpointed, so the plan stays one round deep. Stops when the L1 change
+    over ``check_every`` rounds is below ``tol``. Returns ``(node, score)``.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -54,23 +55,23 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     if k == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    linked = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-    dangling = nodes.join(out_weight, nodes.node == out_weight.src, "left_anti")
-    uniform = dangling.select(F.col("node").alias("src")).crossJoin(
-        nodes.select(F.col("node").alias("dst"))).select("src", "dst", F.lit(1.0 / k).alias("p"))
-    moves = linked.unionByName(uniform).checkpoint(eager=True)
+    moves = (edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+             .checkpoint(eager=True))
+    dangling_nodes = nodes.join(out_weight, nodes.node == out_weight.src, "left_anti").checkpoint(eager=True)
     scores = nodes.select("node", F.lit(1.0 / k).alias("score")).checkpoint(eager=True)
     base = (1.0 - damping) / k
-    for _ in range(0, max_rounds, check_every):
-        start = scores
-        for _ in range(check_every):
-            flow = (moves.join(scores, moves.src == scores.node)
-                    .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-            scores = nodes.join(flow, nodes.node == flow.dst, "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
-        scores = scores.checkpoint(eager=True)
-        change = (scores.join(start.withColumnRenamed("score", "_old"), "node")
-                  .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
-        if change is not None and change < tol:
-            break
+    for round_no in range(1, max_rounds + 1):
+        previous = scores
+        flow = (moves.join(previous, moves.src == previous.node)
+                .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
+        dangling = previous.join(dangling_nodes, "node", "left_semi").agg(
+            F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
+        scores = nodes.join(flow, nodes.node == flow.dst, "left").select(
+            "node", (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / k)).alias("score")
+        ).checkpoint(eager=True)
+        if round_no % check_every == 0:
+            change = (scores.join(previous.withColumnRenamed("score", "_old"), "node")
+                      .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
+            if change is not None and change < tol:
+                break
     return scores

@@ -41,19 +41,19 @@ def _pairs(patterns: DataFrame) -> DataFrame:
 
 def product_pair_affinity(fact: DataFrame) -> DataFrame:
     patterns = basket_patterns(fact)
-    total = patterns.agg(F.sum("n").alias("_N"))
+    total = patterns.agg(F.sum("n")).scalar()
     singles = (patterns.select("n", F.explode("items").alias("type"))
                .groupBy("type").agg(F.sum("n").alias("_orders")))
     pairs = _pairs(patterns).groupBy("type_a", "type_b").agg(F.sum("n").alias("orders_together"))
     a = singles.select(F.col("type").alias("type_a"), F.col("_orders").alias("_oa"))
     b = singles.select(F.col("type").alias("type_b"), F.col("_orders").alias("_ob"))
     together = F.col("orders_together")
-    return (pairs.join(a, "type_a").join(b, "type_b").crossJoin(F.broadcast(total))  # one row
+    return (pairs.join(a, "type_a").join(b, "type_b")
             .select("type_a", "type_b", together,
-                    (together / F.col("_N")).alias("support"),
+                    (together / total).alias("support"),
                     (together / F.col("_oa")).alias("confidence_a_b"),
                     (together / F.col("_ob")).alias("confidence_b_a"),
-                    (together * F.col("_N") / (F.col("_oa") * F.col("_ob"))).alias("lift")))
+                    (together * total / (F.col("_oa") * F.col("_ob"))).alias("lift")))
 
 
 def _fpgrowth(fact: DataFrame, min_support: float, min_confidence: float):
@@ -65,11 +65,10 @@ def frequent_itemsets(fact: DataFrame, min_support: float = MIN_SUPPORT) -> Data
     """Every set of types held by at least ``min_support`` of the baskets
     (parallel FP-growth)."""
     model = _fpgrowth(fact, min_support, 1.0)
-    n = baskets(fact).agg(F.count(F.lit(1)).alias("_N"))
-    sets = model.freqItemsets
-    return sets.crossJoin(F.broadcast(n)).select(  # one row
+    n = baskets(fact).agg(F.count(F.lit(1))).scalar()
+    return model.freqItemsets.select(
         F.array_sort("items").alias("items"), F.size("items").alias("item_count"),
-        F.col("freq").alias("orders"), (F.col("freq") / F.col("_N")).alias("support"))
+        F.col("freq").alias("orders"), (F.col("freq") / n).alias("support"))
 
 
 def association_rules(fact: DataFrame, min_support: float = MIN_SUPPORT,

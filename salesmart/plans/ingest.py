@@ -130,33 +130,32 @@ def judge_incoming_lines(rows: DataFrame, orders: DataFrame, lines: DataFrame, p
         "product_id", "quantity", "requested_at")
 
 
-def request_id_base(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row: the largest stored order id and line id (0 for empty tables)."""
-    return orders.agg(F.coalesce(F.max("order_id"), F.lit(0).cast("long")).alias("_max_order")).crossJoin(
-        lines.agg(F.coalesce(F.max("line_id"), F.lit(0).cast("long")).alias("_max_line")))
+def request_id_base(orders: DataFrame, lines: DataFrame) -> tuple:
+    """The largest stored order id and line id (0 for empty tables), as scalar subqueries."""
+    return (orders.agg(F.coalesce(F.max("order_id"), F.lit(0).cast("long"))).scalar(),
+            lines.agg(F.coalesce(F.max("line_id"), F.lit(0).cast("long"))).scalar())
 
 
 def judge_order_requests(requests: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame,
                          open_time: str = OPEN_TIME, close_time: str = CLOSE_TIME,
-                         id_base: DataFrame | None = None, numbered_before: int = 0) -> DataFrame:
+                         id_base: tuple | None = None, numbered_before: int = 0) -> DataFrame:
     """Number distinct requests in id order after the largest stored ids, and judge them.
 
-    ``id_base`` (one row, ``_max_order`` and ``_max_line``) fixes the ids the
+    ``id_base`` (the largest order and line ids, see ``request_id_base``) fixes the ids the
     numbering starts from, and ``numbered_before`` how many requests earlier
     batches of the same stream already numbered.
     """
     numbered = dense_rank_ids(requests, "request_id", "_r", dedupe=True)
     if numbered_before:
         numbered = numbered.withColumn("_r", F.col("_r") + F.lit(numbered_before))
-    top = id_base if id_base is not None else request_id_base(orders, lines)
-    with_ids = (numbered.crossJoin(F.broadcast(top))  # one row
-                .join(_known_products(products), "product_id", "left"))
+    max_order, max_line = id_base if id_base is not None else request_id_base(orders, lines)
+    with_ids = numbered.join(_known_products(products), "product_id", "left")
     order_time = stamp_time(F.col("requested_at"))
     reason = (F.when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit("unknown_product"))
               .when(_outside(order_time, open_time, close_time), F.lit("outside_working_hours")))
     return with_ids.select(
-        "request_id", (F.col("_max_order") + F.col("_r")).alias("order_id"),
-        (F.col("_max_line") + F.col("_r")).alias("line_id"), "product_id", "quantity",
+        "request_id", (max_order + F.col("_r")).alias("order_id"),
+        (max_line + F.col("_r")).alias("line_id"), "product_id", "quantity",
         F.to_date("requested_at").alias("order_date"), order_time.alias("order_time"),
         F.when(reason.isNull(), ACCEPTED).otherwise(REJECTED).alias("status"), reason.alias("reason"))
 

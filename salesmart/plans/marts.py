@@ -75,11 +75,10 @@ def price_quantity_correlation(mart: DataFrame) -> DataFrame:
     """
     xy = mart.select(F.col("average_price").cast("double").alias("x"),
                      F.col("total_quantity").cast("double").alias("y"))
-    means = xy.agg(F.avg("x").alias("mx"), F.avg("y").alias("my"), F.count(F.lit(1)).alias("n"))
-    centred = xy.crossJoin(F.broadcast(means))  # one row
-    stats = centred.groupBy().agg(
-        F.sum((F.col("x") - F.col("mx")) * (F.col("y") - F.col("my"))).alias("sxy_all"),
-        F.first("n").alias("n"),
+    mx, my = xy.agg(F.avg("x")).scalar(), xy.agg(F.avg("y")).scalar()
+    stats = xy.agg(
+        F.sum((F.col("x") - mx) * (F.col("y") - my)).alias("sxy_all"),
+        F.count(F.lit(1)).alias("n"),
         F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"),
         F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),

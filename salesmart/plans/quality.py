@@ -66,9 +66,9 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
 
 
 def next_free_ids(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    o = orders.agg((F.coalesce(F.max("order_id"), F.lit(0).cast("long")) + 1).alias("next_order_id"))
-    li = lines.agg((F.coalesce(F.max("line_id"), F.lit(0).cast("long")) + 1).alias("next_line_id"))
-    return o.crossJoin(li)
+    next_line = lines.agg(F.coalesce(F.max("line_id"), F.lit(0).cast("long")) + 1).scalar()
+    return orders.agg((F.coalesce(F.max("order_id"), F.lit(0).cast("long")) + 1).alias("next_order_id"),
+                      next_line.alias("next_line_id"))
 
 
 def late_rows(rows: DataFrame, table: str, id_column: str,

@@ -144,9 +144,8 @@ def average_order_value_by_month(baskets: DataFrame) -> DataFrame:
 
 def order_size_distribution(baskets: DataFrame) -> DataFrame:
     sizes = baskets.groupBy("lines").agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"))
-    total = baskets.agg(F.count(F.lit(1)).alias("_all"))
-    return (sizes.crossJoin(F.broadcast(total))  # one row
-            .select("lines", "orders", pct_half_up(F.col("orders"), F.col("_all")).alias("pct_orders"), "units"))
+    total = baskets.agg(F.count(F.lit(1))).scalar()
+    return sizes.select("lines", "orders", pct_half_up(F.col("orders"), total).alias("pct_orders"), "units")
 
 
 def top_products_by_month(fact: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
