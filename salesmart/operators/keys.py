@@ -5,16 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.broadcast import small_side
+from salesmart.session import ensure_checkpoint_dir
+
 
 def first_valid_row(df: DataFrame, key: str, valid: Column, order: str = "source_row",
                     out: str = "_first_row") -> DataFrame:
-    """Attach, to every row, the smallest ``order`` among valid rows of its key.
+    """Attach, to every valid row, the smallest ``order`` among valid rows of its key.
 
-    A grouped minimum (combined map-side, so a hot key costs one partial row per
-    task) joined back on the key; rows with a NULL key get NULL.
+    Keys are grouped on the key and position columns only (combined map-side,
+    so a hot key costs one partial row per task). Only keys that occur more
+    than once need joining back; they are checkpointed, counted, and
+    broadcast when few (the usual case), so the full rows never cross a
+    shuffle. Otherwise the join is a shuffle join, where adaptive execution
+    splits a hot key. Invalid rows get NULL.
     """
-    firsts = df.where(valid).groupBy(key).agg(F.min(order).alias(out))
-    return df.join(firsts, on=key, how="left")
+    stats = df.where(valid).groupBy(key).agg(F.min(order).alias(out), F.count(F.lit(1)).alias("_copies"))
+    repeated = stats.where(F.col("_copies") > 1).select(key, out)
+    ensure_checkpoint_dir(df.sparkSession)
+    repeated = repeated.checkpoint(eager=True)
+    joined = df.join(small_side(repeated), on=key, how="left")
+    return joined.withColumn(out, F.when(valid, F.coalesce(F.col(out), F.col(order))))
 
 
 def flag_first_by_key(df: DataFrame, key: str, order: str = "source_row",

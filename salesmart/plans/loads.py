@@ -35,7 +35,7 @@ def validate_keys(rows: DataFrame, key: str, widths: dict[str, int] | None = Non
     if widths:
         pre = pre.when(_too_long(widths), F.lit("too_long"))
     checked = rows.withColumn("_pre", pre)
-    with_first = first_valid_row(checked, key, F.col("_pre").isNull())
+    with_first = first_valid_row(checked, key, F.col("_pre").isNull() & F.col(key).isNotNull())
     reason = F.coalesce(F.col("_pre"),
                         F.when(F.col("source_row") != F.col("_first_row"), F.lit("duplicate_key")))
     return (with_first.withColumn("reason", reason)

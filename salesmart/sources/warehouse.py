@@ -15,18 +15,26 @@ replay of the same batch id changes nothing.
 A warehouse can sit on top of a ``base`` warehouse: tables it has not written
 itself are read from the base. Ingest runs use this to work on a shared,
 already-loaded state without touching it.
+
+Every table written is recorded, with its schema, in a small ``_manifest``
+table, so empty tables read back with their columns and a warehouse can be
+reopened from its folder by a later session (for example a restarted stream).
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart.session import shared_dir
 
 COMMITS = "_commits"
+MANIFEST = "_manifest"
 
 
 class Warehouse:
@@ -36,6 +44,48 @@ class Warehouse:
         self.base = base
         self._own: set[str] = set()
         self._batched: set[str] = set()
+        self._schemas: dict[str, StructType] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, base: "Warehouse | None" = None) -> "Warehouse":
+        """Reopen a warehouse written earlier, from its manifest."""
+        wh = cls(spark, root, base)
+        try:
+            entries = spark.read.parquet(wh.path(MANIFEST)).collect()
+        except AnalysisException:
+            entries = []
+        for entry in entries:
+            (wh._own if entry["kind"] == "base" else wh._batched).add(entry["table_name"])
+            wh._schemas[entry["table_name"]] = StructType.fromJson(json.loads(entry["schema"]))
+        if entries:
+            wh._own.add(MANIFEST)
+        try:
+            spark.read.parquet(wh.path(COMMITS)).limit(1).collect()
+            wh._own.add(COMMITS)
+        except AnalysisException:
+            pass
+        return wh
+
+    def _record(self, table: str, kind: str, schema: StructType) -> None:
+        known = self._own if kind == "base" else self._batched
+        if table in known and self._schemas.get(table) == schema:
+            return
+        self._schemas[table] = schema
+        row = [(table, kind, schema.json())]
+        (self.spark.createDataFrame(row, "table_name string, kind string, schema string")
+         .write.mode("append").parquet(self.path(MANIFEST)))
+
+    def _read(self, path: str, table: str) -> DataFrame:
+        schema = self._schemas.get(table)
+        try:
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
+            return reader.parquet(path)
+        except AnalysisException:
+            if schema is None:
+                raise
+            return self.spark.createDataFrame([], schema)
 
     @classmethod
     def fresh(cls, spark: SparkSession, parent: str | None = None,
@@ -59,6 +109,7 @@ class Warehouse:
             # A full replace, not a per-partition one.
             writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
         writer.parquet(self.path(table))
+        self._record(table, "base", df.schema)
         self._own.add(table)
         return self.read_base(table)
 
@@ -67,7 +118,7 @@ class Warehouse:
 
     def read_base(self, table: str) -> DataFrame:
         if table in self._own:
-            return self.spark.read.parquet(self.path(table))
+            return self._read(self.path(table), table)
         if self.base is not None:
             return self.base.read_base(table)
         raise KeyError(f"table {table!r} has not been written")
@@ -75,9 +126,10 @@ class Warehouse:
     # batches -----------------------------------------------------------
     def save_batch(self, df: DataFrame, table: str, batch_id: str) -> None:
         """Write one batch of rows for ``table``; invisible until committed."""
-        (df.withColumn("batch_id", F.lit(batch_id))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("batch_id").parquet(self.path(f"{table}__batches")))
+        tagged = df.withColumn("batch_id", F.lit(batch_id))
+        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path(f"{table}__batches")))
+        self._record(table, "batch", tagged.schema)
         self._batched.add(table)
 
     def commit(self, job: str, batch_id: str) -> None:
@@ -102,7 +154,7 @@ class Warehouse:
         if self.base is not None:
             frames.extend(self.base._batch_frames(table, ids))
         if table in self._batched and ids:
-            batches = self.spark.read.parquet(self.path(f"{table}__batches"))
+            batches = self._read(self.path(f"{table}__batches"), table)
             frames.append(batches.where(F.col("batch_id").isin(ids)).drop("batch_id"))
         return frames
 
@@ -128,7 +180,7 @@ class Warehouse:
 
     def read_batch(self, table: str, batch_id: str) -> DataFrame:
         """Rows of one batch, committed or not (used to finish a batch)."""
-        batches = self.spark.read.parquet(self.path(f"{table}__batches"))
+        batches = self._read(self.path(f"{table}__batches"), table)
         return batches.where(F.col("batch_id") == batch_id).drop("batch_id")
 
     # publishing --------------------------------------------------------
