@@ -18,6 +18,8 @@ MEAL_PERIODS = (("Lunch", 12, 14), ("Dinner", 18, 20))
 OTHER_PERIOD = "Other"
 
 _TIME_TEXT = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+# White space removed before parsing: blank, tab, line feed, vertical tab, form feed, carriage return.
+_WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def normalize_time(raw: Column) -> Column:
@@ -25,13 +27,17 @@ def normalize_time(raw: Column) -> Column:
 
     All white space is removed first (blanks, tabs, carriage returns); then one
     or two digits each for hour (0-23), minute and second (0-59) are accepted.
+    One pattern replacement pads every part with a leading zero (so a match
+    always changes the text); the last two characters of each part are then
+    the zero-padded value.
     """
-    text = F.regexp_replace(raw, r"\s", "")
-    parts = [F.regexp_extract(text, _TIME_TEXT, i).cast("int") for i in (1, 2, 3)]
-    hour, minute, second = parts
-    valid = text.rlike(_TIME_TEXT) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    padded = F.concat_ws(":", *[F.lpad(p.cast("string"), 2, "0") for p in parts])
-    return F.when(valid, padded)
+    text = F.translate(raw, _WHITE_SPACE, "")
+    padded = F.regexp_replace(text, _TIME_TEXT, "0$1:0$2:0$3")
+    parts = F.split(padded, ":")
+    hour, minute, second = [F.substring(F.element_at(parts, i), -2, 2) for i in (1, 2, 3)]
+    valid = ((padded != text) & (hour.cast("int") <= 23) & (minute.cast("int") <= 59)
+             & (second.cast("int") <= 59))
+    return F.when(valid, F.concat_ws(":", hour, minute, second))
 
 
 def stamp_time(ts: Column) -> Column:

@@ -53,6 +53,10 @@ def build_fact(orders: DataFrame, lines: DataFrame, products: DataFrame, types:
                close_time: str = CLOSE_TIME, menu_rows: int | None = None) -> DataFrame:
     """Denormalize kept lines, orders, products and types into the fact rows."""
     menu = small_side(menu_dimension(products, types, term), known_rows=menu_rows)
-    headed = lines.join(order_dimension(orders, open_time, close_time), "order_id", "inner")
+    # Orders grow with sales: join them by sort-merge on the order id, which
+    # spreads the work over the shuffle partitions and spills instead of
+    # holding a growing table in every task (skewed ids are split by AQE).
+    headers = order_dimension(orders, open_time, close_time).hint("merge")
+    headed = lines.join(headers, "order_id", "inner")
     fact = headed.join(menu, "product_id", "left")
     return fact.withColumn("has_ingredient", F.coalesce(F.col("has_ingredient"), F.lit(0))).select(*FACT_COLUMNS)
