@@ -1,7 +1,8 @@
 """Approximate answers at sketch cost, for quick looks at very large data.
 
-* distinct orders per product and month: HyperLogLog++ (mergeable, a few KB
-  per group);
+* distinct orders per product and month: a DataSketches HLL sketch per group
+  (mergeable, at most a few KB); small groups stay in its exact coupon-list
+  mode, large ones have a relative standard error of about 0.8%;
 * order-value quantiles: Spark's quantile summaries, whose answers are
   actual values of the data with a bounded rank error;
 * most frequent products: the frequent-items sketch behind ``approx_top_k``,
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numeric import line_revenue
 
-REACH_RSD = 0.01
+REACH_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 TOP_K = 10
 TRACKED_ITEMS = 10_000
@@ -25,10 +26,10 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 
 
-def approx_product_reach(fact: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+def approx_product_reach(fact: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
     rows = fact.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
     return rows.groupBy("product_id", "order_year", "order_month").agg(
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_k)).alias("approx_orders"))
 
 
 def order_value_quantiles(baskets: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -28,6 +28,11 @@ def duck(sf001):
     return duckdb_over(sf001)
 
 
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    return duckdb_over(odd_dir)
+
+
 @pytest.mark.parametrize("name", sorted(all_reference_sql()))
 def test_matches_duckdb(spark, sf001, duck, name):
     df = job(name)(spark, sf001)
@@ -35,3 +40,13 @@ def test_matches_duckdb(spark, sf001, duck, name):
     duck_columns = [d[0] for d in expected.description]
     assert df.columns == duck_columns
     assert_same_rows(df.collect(), expected.fetchall(), df.columns)
+
+
+@pytest.mark.parametrize("name", sorted(all_reference_sql()))
+def test_matches_duckdb_on_odd_rows(spark, odd_dir, duck_odd, name):
+    """The same on a copy of the tables with extra NULLs, repeated rows and repeated keys."""
+    df = job(name)(spark, odd_dir)
+    expected = duck_odd.execute(all_reference_sql()[name])
+    duck_columns = [d[0] for d in expected.description]
+    assert df.columns == duck_columns
+    assert_same_rows(df.collect(), expected.fetchall(), df.columns)
