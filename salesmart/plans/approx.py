@@ -64,13 +64,16 @@ def sampled_monthly_revenue(fact: DataFrame, fraction: float = SAMPLE_FRACTION,
     """
     unit = (F.pmod(F.xxhash64(F.col("line_id"), F.lit(seed)), F.lit(1 << 53)).cast("double")
             / float(1 << 53))
-    revenue = line_revenue(F.col("price"), F.col("quantity")).cast("double")
+    revenue = line_revenue(F.col("price"), F.col("quantity"))
     picked = unit < F.lit(fraction)
+    # Sums of exact decimals, so the estimate does not depend on row order.
     grouped = fact.groupBy("order_year", "order_month").agg(
         F.count(F.when(picked, 1)).alias("sample_lines"),
-        F.coalesce(F.sum(F.when(picked, revenue)), F.lit(0.0)).alias("_sum"),
-        F.coalesce(F.sum(F.when(picked, revenue * revenue)), F.lit(0.0)).alias("_sq"))
+        F.sum(F.when(picked, revenue)).alias("_sum"),
+        F.sum(F.when(picked, revenue * revenue)).alias("_sq"))
+    total = F.coalesce(F.col("_sum").cast("double"), F.lit(0.0))
+    squares = F.coalesce(F.col("_sq").cast("double"), F.lit(0.0))
     return grouped.select(
         "order_year", "order_month", F.col("sample_lines").cast("long").alias("sample_lines"),
-        (F.col("_sum") / fraction).alias("estimated_revenue"),
-        (F.sqrt(F.lit(1.0 - fraction) * F.col("_sq")) / fraction).alias("std_error"))
+        (total / fraction).alias("estimated_revenue"),
+        (F.sqrt(F.lit(1.0 - fraction) * squares) / fraction).alias("std_error"))

@@ -61,10 +61,7 @@ def test_top_products_bounds(spark, sf001, fact):
 def test_sample_is_the_same_under_any_partitioning(fact):
     one = {(r[0], r[1]): tuple(r) for r in sampled_monthly_revenue(fact.coalesce(1)).collect()}
     many = {(r[0], r[1]): tuple(r) for r in sampled_monthly_revenue(fact.repartition(13)).collect()}
-    assert set(one) == set(many)
-    for key, row in one.items():
-        assert row[2] == many[key][2]
-        assert row[3:] == pytest.approx(many[key][3:], rel=1e-12)
+    assert one == many
 
 
 def test_sampled_revenue_within_three_standard_errors(spark):
