@@ -19,3 +19,15 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     """
     rows = known_rows if known_rows is not None else df.count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def rows_with_keys(big: DataFrame, keys: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``key`` occurs in ``keys``.
+
+    Used before joining a large stored table to a small batch: the batch's
+    distinct keys are broadcast (after their count is checked) and the large
+    side is filtered while it is scanned, so it never crosses a shuffle.
+    Beyond the bound this is an ordinary shuffle semi-join.
+    """
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    return big.join(small_side(distinct, max_rows), key, "left_semi")

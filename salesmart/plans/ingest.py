@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.times import CLOSE_TIME, OPEN_TIME, stamp_time
-from salesmart.operators.broadcast import small_side
+from salesmart.operators.broadcast import rows_with_keys, small_side
 from salesmart.operators.dense_ids import dense_rank_ids
 
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -65,7 +65,7 @@ def reject_off_hours(rows: DataFrame, orders: DataFrame, open_time: str = OPEN_T
     time of the order's first arrival."""
     keyed = rows.where(F.col("order_id").isNotNull())
     firsts = _first_arrival(keyed)
-    joined = _with_headers(keyed, orders).join(firsts, "order_id", "left")
+    joined = _with_headers(keyed, rows_with_keys(orders, keyed, "order_id")).join(firsts, "order_id", "left")
     order_time = F.when(F.col("_has_header"), F.col("_h_time")).otherwise(stamp_time(F.col("_first_at")))
     out = joined.withColumn("order_time", order_time)
     bad = _outside(F.col("order_time"), open_time, close_time)
@@ -79,7 +79,8 @@ def backfill_order_headers(rows: DataFrame, orders: DataFrame) -> DataFrame:
     keyed = rows.where(F.col("order_id").isNotNull())
     per_order = keyed.groupBy("order_id").agg(
         F.min_by("requested_at", "source_row").alias("_first_at"), F.count(F.lit(1)).alias("lines"))
-    missing = per_order.join(orders.select("order_id"), "order_id", "left_anti")
+    known = rows_with_keys(orders.select("order_id"), per_order, "order_id")
+    missing = per_order.join(known, "order_id", "left_anti")
     return missing.select("order_id", F.to_date("_first_at").alias("order_date"),
                           stamp_time(F.col("_first_at")).alias("order_time"), "lines")
 
@@ -94,7 +95,7 @@ def judge_incoming_lines(rows: DataFrame, orders: DataFrame, lines: DataFrame, p
     (``source_row``, ``line_id``, ``order_id``, ``requested_at``, ``reason``);
     they count as earlier rows for line-id reuse and first arrivals.
     """
-    stored = lines.select("line_id", F.lit(True).alias("_stored"))
+    stored = rows_with_keys(lines.select("line_id"), rows, "line_id").select("line_id", F.lit(True).alias("_stored"))
     uses = rows.select("line_id", "source_row")
     if history is not None:
         uses = uses.unionByName(history.select("line_id", "source_row"))
@@ -114,7 +115,7 @@ def judge_incoming_lines(rows: DataFrame, orders: DataFrame, lines: DataFrame, p
         passed_before = F.col("reason").isNull() | (F.col("reason") == "outside_working_hours")
         passing = passing.unionByName(history.where(passed_before).select("order_id", "requested_at", "source_row"))
     firsts = _first_arrival(passing)
-    joined = _with_headers(checked, orders).join(firsts, "order_id", "left")
+    joined = _with_headers(checked, rows_with_keys(orders, rows, "order_id")).join(firsts, "order_id", "left")
     has_header = F.col("_has_header")
     order_date = F.when(has_header, F.col("_h_date")).otherwise(F.to_date("_first_at"))
     order_time = F.when(has_header, F.col("_h_time")).otherwise(stamp_time(F.col("_first_at")))
