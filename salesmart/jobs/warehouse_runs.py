@@ -16,6 +16,12 @@ from salesmart.sources import text_files
 from salesmart.sources.tables import read_input
 from salesmart.sources.warehouse import Warehouse
 
+# Session-catalog database the nightly run publishes, and what it holds.
+CATALOG_DATABASE = "salesmart"
+CATALOG_TABLES = {"sales_fact": "sales_fact", "ingredient_share_by_month": "marts/ingredient_share_by_month",
+                  "busiest_times": "marts/busiest_times", "seasonal_top_products": "marts/seasonal_top_products",
+                  "price_quantity": "marts/price_quantity"}
+
 MART_BUILDERS = {
     "ingredient_share_by_month": marts.ingredient_share_by_month,
     "busiest_times": marts.busiest_times,
@@ -71,6 +77,7 @@ def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = apply_order_requests(wh, requests, "requests-order_requests")
     stages.append(_stage("ingest_order_requests", requests, verdicts, "accepted"))
     publish_marts(wh)
+    wh.publish_catalog(CATALOG_DATABASE, CATALOG_TABLES)
     empty = spark.range(0)
     stages.append(_stage("refresh_marts", empty, None))
     return reduce(DataFrame.unionByName, stages)

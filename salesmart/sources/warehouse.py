@@ -56,7 +56,8 @@ class Warehouse:
             entries = []
         for entry in entries:
             (wh._own if entry["kind"] == "base" else wh._batched).add(entry["table_name"])
-            wh._schemas[entry["table_name"]] = StructType.fromJson(json.loads(entry["schema"]))
+            wh._schemas[wh._schema_key(entry["table_name"], entry["kind"])] = StructType.fromJson(
+                json.loads(entry["schema"]))
         if entries:
             wh._own.add(MANIFEST)
         try:
@@ -66,17 +67,22 @@ class Warehouse:
             pass
         return wh
 
+    @staticmethod
+    def _schema_key(table: str, kind: str) -> str:
+        return table if kind == "base" else f"{table}__batches"
+
     def _record(self, table: str, kind: str, schema: StructType) -> None:
         known = self._own if kind == "base" else self._batched
-        if table in known and self._schemas.get(table) == schema:
+        key = self._schema_key(table, kind)
+        if table in known and self._schemas.get(key) == schema:
             return
-        self._schemas[table] = schema
+        self._schemas[key] = schema
         row = [(table, kind, schema.json())]
         (self.spark.createDataFrame(row, "table_name string, kind string, schema string")
          .write.mode("append").parquet(self.path(MANIFEST)))
 
-    def _read(self, path: str, table: str) -> DataFrame:
-        schema = self._schemas.get(table)
+    def _read(self, path: str, key: str) -> DataFrame:
+        schema = self._schemas.get(key)
         try:
             reader = self.spark.read
             if schema is not None:
@@ -154,7 +160,7 @@ class Warehouse:
         if self.base is not None:
             frames.extend(self.base._batch_frames(table, ids))
         if table in self._batched and ids:
-            batches = self._read(self.path(f"{table}__batches"), table)
+            batches = self._read(self.path(f"{table}__batches"), f"{table}__batches")
             frames.append(batches.where(F.col("batch_id").isin(ids)).drop("batch_id"))
         return frames
 
@@ -180,10 +186,45 @@ class Warehouse:
 
     def read_batch(self, table: str, batch_id: str) -> DataFrame:
         """Rows of one batch, committed or not (used to finish a batch)."""
-        batches = self._read(self.path(f"{table}__batches"), table)
+        batches = self._read(self.path(f"{table}__batches"), f"{table}__batches")
         return batches.where(F.col("batch_id") == batch_id).drop("batch_id")
 
     # publishing --------------------------------------------------------
+    def _sources(self, table: str, ids: list[str]) -> list[tuple[str, list[str] | None]]:
+        """(folder, batch ids or None for a base table) pairs that make up ``table``."""
+        found = [] if self.base is None else self.base._sources(table, ids)
+        if table in self._own:
+            found = [(self.path(table), None)]
+        if table in self._batched and ids:
+            found.append((self.path(f"{table}__batches"), ids))
+        return found
+
+    def publish_catalog(self, database: str, tables: dict[str, str]) -> list[str]:
+        """Register tables of this warehouse in the session catalog as ``database.name``.
+
+        ``tables`` maps catalog names to warehouse tables. The database is
+        dropped and recreated so a rerun starts clean. Each entry is a view
+        over the table's folders (base rows plus committed batches), so
+        dropping it never deletes data and readers see exactly what
+        ``read`` returns.
+        """
+        self.spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+        self.spark.sql(f"CREATE DATABASE {database}")
+        ids = self.committed()
+        published = []
+        for name, table in tables.items():
+            columns = ", ".join(f"`{c}`" for c in self.read(table).columns)
+            parts = []
+            for folder, batch_ids in self._sources(table, ids):
+                select = f"SELECT {columns} FROM parquet.`{folder}`"
+                if batch_ids is not None:
+                    quoted = ", ".join(f"'{i}'" for i in batch_ids)
+                    select += f" WHERE batch_id IN ({quoted})"
+                parts.append(select)
+            self.spark.sql(f"CREATE VIEW {database}.{name} AS " + " UNION ALL ".join(parts))
+            published.append(f"{database}.{name}")
+        return published
+
     def publish(self, df: DataFrame, name: str) -> DataFrame:
         """Store ``df`` and register it as a session view called ``name``."""
         stored = self.save(df, f"marts/{name}")

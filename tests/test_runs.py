@@ -57,6 +57,10 @@ def test_nightly_run_counts_and_rerun(spark, sf001):
     assert first["ingest_order_requests"][1:] == (requests.where("status = 'accepted'").count(),
                                                   requests.where("status = 'rejected'").count())
     assert first["refresh_marts"] == (0, 0, 0)
+    fact_rows = spark.table("salesmart.sales_fact").count()
+    assert fact_rows == context.fact(spark, sf001).count() + first["ingest_incoming_lines"][1] + \
+        first["ingest_order_requests"][1]
+    assert spark.table("salesmart.busiest_times").count() > 0
     second = {r["stage"]: (r["rows_in"], r["accepted"], r["rejected"])
               for r in warehouse_runs.nightly_warehouse_run(spark, sf001).collect()}
     assert second == first
