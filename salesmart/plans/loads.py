@@ -29,9 +29,13 @@ def validate_keys(rows: DataFrame, key: str, widths: dict[str, int] | None = Non
     """Add ``status`` and ``reason``: null_key, too_long, then duplicate_key.
 
     A row is a duplicate when an earlier valid row (in ``source_row`` order)
-    has the same key; keys compare exactly.
+    has the same key; keys compare exactly. Rows read from text that did not
+    fit the schema (a ``_malformed`` column holding their raw text) are
+    rejected as ``malformed`` before any other check.
     """
     pre = F.when(F.col(key).isNull(), F.lit("null_key"))
+    if "_malformed" in rows.columns:
+        pre = F.when(F.col("_malformed").isNotNull(), F.lit("malformed")).when(F.col(key).isNull(), F.lit("null_key"))
     if widths:
         pre = pre.when(_too_long(widths), F.lit("too_long"))
     checked = rows.withColumn("_pre", pre)

@@ -5,8 +5,11 @@
   lines). A value that cannot stand bare in such a file, such as a time typed
   with a trailing carriage return, is the one thing written in double quotes,
   so it reads back unchanged instead of ending the line early;
-* quoted: header line, every field double-quoted, Latin-1 (the Windows-1252
-  subset Spark can encode) and CRLF line ends (product types).
+* quoted: header line, every field double-quoted, Windows-1252 and CRLF line
+  ends (product types). Spark's codecs cover ISO-8859-1, which differs from
+  Windows-1252 only in the bytes 0x80-0x9F (curly quotes, dashes, euro sign);
+  those characters are mapped onto those bytes before writing and back after
+  reading.
 
 Rows are exported in file order (a range-partitioned sort on the position),
 so that reading the part files back in path order gives the original order.
@@ -18,7 +21,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+def _windows_1252_high_range() -> tuple[str, str]:
+    """The characters Windows-1252 puts on the bytes 0x80-0x9F, paired with the
+    ISO-8859-1 characters of the same bytes (undefined bytes are left alone)."""
+    latin, windows = [], []
+    for byte in range(0x80, 0xA0):
+        try:
+            char = bytes([byte]).decode("cp1252")
+        except UnicodeDecodeError:
+            continue
+        latin.append(chr(byte))
+        windows.append(char)
+    return "".join(latin), "".join(windows)
+
+
+LATIN1_C1, WINDOWS_1252_C1 = _windows_1252_high_range()
+
+
+def to_windows_1252_bytes(col):
+    """Text column whose Windows-1252-only characters sit on their single bytes."""
+    return F.translate(col, WINDOWS_1252_C1, LATIN1_C1)
+
+
+def from_windows_1252_bytes(col):
+    return F.translate(col, LATIN1_C1, WINDOWS_1252_C1)
+
 
 PLAIN = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "",
          "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
@@ -26,9 +55,15 @@ QUOTED = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "quoteAll":
           "encoding": "ISO-8859-1", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+
+
 def export(df: DataFrame, path: str, dialect: dict[str, str], order: str = "source_row") -> None:
     """Write ``df`` (without ``order``) as text in ``dialect``, rows in ``order``."""
     ordered = df.orderBy(order).drop(order)
+    if dialect is QUOTED:
+        ordered = ordered.withColumns({c: to_windows_1252_bytes(F.col(c)) for c in _text_columns(ordered)})
     ordered.write.mode("overwrite").options(**dialect).csv(path)
 
 
@@ -45,6 +80,34 @@ def read_back(spark: SparkSession, path: str, schema: StructType, dialect: dict[
     # for the plain dialect, whose tables grow with the business.
     options["multiLine"] = "true" if dialect is QUOTED else "false"
     df = spark.read.schema(schema).options(**options).option("mode", "FAILFAST").csv(path)
+    if dialect is QUOTED:
+        df = df.withColumns({c: from_windows_1252_bytes(F.col(c)) for c in _text_columns(df)})
     return df.select(*schema.names, F.struct(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place")).alias(position))
+
+
+MALFORMED = "_malformed"
+
+
+def read_tolerant(spark: SparkSession, path: str, schema: StructType, dialect: dict[str, str],
+                  position: str = "source_row") -> DataFrame:
+    """Read text files whose rows may not fit the schema.
+
+    A row with a value that does not parse (a word where a number belongs, too
+    many or too few fields) keeps its other values and carries its raw text in
+    ``_malformed``; the load rules reject such rows first. Empty fields are NULL.
+    """
+    # Files from other tools may end lines with CR LF whatever they declare, so
+    # line ends are detected rather than taken from the dialect.
+    options = {k: v for k, v in dialect.items() if k not in ("quoteAll", "lineSep")}
+    options["multiLine"] = "true" if dialect is QUOTED else "false"
+    wide = StructType(schema.fields + [StructField(MALFORMED, StringType())])
+    df = (spark.read.schema(wide).options(**options).option("mode", "PERMISSIVE")
+          .option("columnNameOfCorruptRecord", MALFORMED).csv(path))
+    if dialect is QUOTED:
+        df = df.withColumns({c: from_windows_1252_bytes(F.col(c)) for c in schema.names
+                             if schema[c].dataType.typeName() == "string"})
+    return df.select(*wide.names, F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place")).alias(position))
