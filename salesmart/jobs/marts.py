@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.jobs import context
 from salesmart.plans import marts
@@ -29,8 +30,14 @@ def price_quantity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.price_quantity_correlation(marts.price_quantity(context.fact(spark, data_dir)))
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str, month: int = 1, year: int = 2022) -> DataFrame:
-    return marts.monthly_revenue(context.fact(spark, data_dir), month, year)
+def monthly_revenue(spark: SparkSession, data_dir: str, month: int = 1, year: int | None = None) -> DataFrame:
+    """Working-hours revenue of one month; by default January of the first year
+    in the data. The year is resolved first so the month filter still prunes
+    the fact table's partitions."""
+    fact = context.fact(spark, data_dir)
+    if year is None:
+        year = fact.agg(F.min("order_year")).first()[0]
+    return marts.monthly_revenue(fact, month, year)
 
 
 def types_with_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,17 +36,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return labels.withColumnRenamed("label", "component")
 
 
-def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-                      max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
+def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+                      max_rounds: int = 1000, rounds_per_checkpoint: int = 5,
+                      max_broadcast_nodes: int = 5_000_000) -> DataFrame:
     """Stationary vector of the damped random walk on a weighted graph.
 
     From node a the walker moves to b with probability w(a,b) / sum_c w(a,c);
     a node without out-links moves to every node equally; with probability
-    ``1 - damping`` it jumps to a uniformly chosen node. Each round is one
-    join and one aggregation over the previous vector, plus the mass on
-    nodes without out-links as a scalar subquery; every round is
-    checkpointed, so the plan stays one round deep. Stops when the L1 change
-    over ``check_every`` rounds is below ``tol``. Returns ``(node, score)``.
+    ``1 - damping`` it jumps to a uniformly chosen node.
+
+    Because a node without out-links spreads its mass like the jump does, the
+    answer is the solution of ``x = damping * P'x + (1 - damping) / n`` over
+    the real links only, scaled to sum 1. The transition table is stored
+    partitioned by destination, with a zero-weight move from every node to
+    itself so that every node receives a row; a round then joins the score
+    vector into it (broadcast while the node count is within
+    ``max_broadcast_nodes``) and sums per destination without a shuffle.
+    Rounds are chained ``rounds_per_checkpoint`` at a time between reliable
+    checkpoints until the L1 change over such a chunk is below ``tol``.
+    Returns ``(node, score)``.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -55,23 +63,27 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     if k == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    moves = (edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-             .checkpoint(eager=True))
-    dangling_nodes = nodes.join(out_weight, nodes.node == out_weight.src, "left_anti").checkpoint(eager=True)
+    linked = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+    stay = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    moves = linked.unionByName(stay).repartition(parts, "dst").checkpoint(eager=True)
     scores = nodes.select("node", F.lit(1.0 / k).alias("score")).checkpoint(eager=True)
     base = (1.0 - damping) / k
-    for round_no in range(1, max_rounds + 1):
-        previous = scores
-        flow = (moves.join(previous, moves.src == previous.node)
-                .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-        dangling = previous.join(dangling_nodes, "node", "left_semi").agg(
-            F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        scores = nodes.join(flow, nodes.node == flow.dst, "left").select(
-            "node", (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / k)).alias("score")
-        ).checkpoint(eager=True)
-        if round_no % check_every == 0:
-            change = (scores.join(previous.withColumnRenamed("score", "_old"), "node")
-                      .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
-            if change is not None and change < tol:
-                break
-    return scores
+
+    def spread(vector: DataFrame) -> DataFrame:
+        side = vector.select(F.col("node").alias("src"), F.col("score").alias("_s"))
+        side = F.broadcast(side) if k <= max_broadcast_nodes else side
+        flow = moves.join(side, "src").groupBy("dst").agg(F.sum(F.col("_s") * F.col("p")).alias("_in"))
+        return flow.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("_in")).alias("score"))
+
+    for _ in range(0, max_rounds, rounds_per_checkpoint):
+        start = scores
+        for _ in range(rounds_per_checkpoint):
+            scores = spread(scores)
+        scores = scores.checkpoint(eager=True)
+        change = (scores.join(start.withColumnRenamed("score", "_old"), "node")
+                  .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
+        if change is not None and change < tol:
+            break
+    total = scores.agg(F.sum("score")).scalar()
+    return scores.select("node", (F.col("score") / total).alias("score"))

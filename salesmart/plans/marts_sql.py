@@ -45,7 +45,7 @@ FROM pq, m"""
 
 MONTHLY_REVENUE_SQL = f"""
 SELECT {money_sql()} AS total_revenue FROM sales_fact
-WHERE order_year = 2022 AND order_month = 1 AND working_hours = 1"""
+WHERE order_year = (SELECT min(order_year) FROM sales_fact) AND order_month = 1 AND working_hours = 1"""
 
 TYPES_WITH_INGREDIENT_SQL = """
 SELECT count(DISTINCT type_id) AS type_count FROM sales_fact WHERE has_ingredient = 1"""
