@@ -45,6 +45,7 @@ class Warehouse:
         self._own: set[str] = set()
         self._batched: set[str] = set()
         self._schemas: dict[str, StructType] = {}
+        self._unrecorded: list[tuple[str, str, str]] = []
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, base: "Warehouse | None" = None) -> "Warehouse":
@@ -77,8 +78,16 @@ class Warehouse:
         if table in known and self._schemas.get(key) == schema:
             return
         self._schemas[key] = schema
-        row = [(table, kind, schema.json())]
-        (self.spark.createDataFrame(row, "table_name string, kind string, schema string")
+        self._unrecorded.append((table, kind, schema.json()))
+        if kind == "base":
+            self._flush_manifest()
+
+    def _flush_manifest(self) -> None:
+        """Write buffered manifest entries (batch tables are recorded with their commit)."""
+        if not self._unrecorded:
+            return
+        rows, self._unrecorded = self._unrecorded, []
+        (self.spark.createDataFrame(rows, "table_name string, kind string, schema string")
          .write.mode("append").parquet(self.path(MANIFEST)))
 
     def _read(self, path: str, key: str) -> DataFrame:
@@ -139,6 +148,7 @@ class Warehouse:
         self._batched.add(table)
 
     def commit(self, job: str, batch_id: str) -> None:
+        self._flush_manifest()
         rows = self.spark.createDataFrame([(job, batch_id)], "job string, batch_id string")
         rows.write.mode("append").parquet(self.path(COMMITS))
         self._own.add(COMMITS)

@@ -88,3 +88,26 @@ def test_monitors_in_pieces_equal_single_pass(spark, sf001, split_dir, base):
         pieces = run(base.overlay(), split_dir, max_files_per_trigger=1)
         whole = run(base.overlay(), sf001)
         assert_same_rows(pieces.collect(), whole.collect(), pieces.columns)
+
+
+def test_restart_from_reopened_warehouse_counts_nothing_twice(spark, split_dir, base):
+    """Stop after part of the input, reopen everything from disk, resume."""
+    from salesmart.sources.warehouse import Warehouse
+
+    staging = tempfile.mkdtemp(prefix="salesmart-arrivals-")
+    folder = os.path.join(staging, "incoming_lines.parquet")
+    os.makedirs(folder)
+    source = os.path.join(split_dir, "incoming_lines.parquet")
+    parts = sorted(os.listdir(source))
+    wh = base.overlay()
+    for i, name in enumerate(parts):
+        os.link(os.path.join(source, name), os.path.join(folder, name))
+        if i == 1:
+            streams.ingest_lines_stream(wh, staging, max_files_per_trigger=1)
+    reopened = Warehouse.open(spark, wh.root, base=Warehouse.open(spark, base.root))
+    handler = streams.ingest_lines_stream(reopened, staging, LineStreamIngest(reopened), max_files_per_trigger=1)
+    expected = ingest.apply_incoming_lines(base.overlay(), with_source_row(spark.read.parquet(source)), "batch")
+    got = handler.verdicts()
+    assert_same_rows(got.collect(), expected.collect(), got.columns)
+    accepted = expected.where("status = 'accepted'").count()
+    assert context.kept(reopened, "sales_lines").count() == context.kept(base, "sales_lines").count() + accepted
