@@ -50,16 +50,21 @@ def ordered_audit(wh: Warehouse, name: str) -> DataFrame:
     return stored.select(*columns, "status", "reason")
 
 
-def kept(wh: Warehouse, name: str, exclude: str | None = None) -> DataFrame:
+def _included(wh: Warehouse, exclude: str | list[str] | None) -> list[str]:
+    left_out = {exclude} if isinstance(exclude, str) else set(exclude or ())
+    return [i for i in wh.committed() if i not in left_out]
+
+
+def kept(wh: Warehouse, name: str, exclude: str | list[str] | None = None) -> DataFrame:
     """Kept rows of a load, read through partition pruning on ``status``.
 
     Lines and orders accepted by committed ingest batches are part of the table
-    too, except those of batch ``exclude`` (so that a replayed batch is judged
-    against the state before it)."""
+    too, except those of the batches in ``exclude`` (so that a replayed batch
+    is judged against the state before it, and a stream numbers from the state
+    before its first batch)."""
     _, columns = LOAD_RULES[name]
     base = wh.read_base(audit_table(name)).where("status = 'kept'").select(*columns)
-    ids = [i for i in wh.committed() if i != exclude]
-    for frame in wh._batch_frames(name, ids):
+    for frame in wh.batch_frames(name, _included(wh, exclude)):
         base = base.unionByName(frame.select(*columns))
     return base
 
@@ -83,11 +88,10 @@ def loaded(spark: SparkSession, data_dir: str) -> Warehouse:
     return wh if wh is not None else build_warehouse(spark, data_dir)
 
 
-def fact_rows(wh: Warehouse, exclude: str | None = None) -> DataFrame:
-    """The stored fact table plus committed ingest batches."""
+def fact_rows(wh: Warehouse, exclude: str | list[str] | None = None) -> DataFrame:
+    """The stored fact table plus committed ingest batches (but those in ``exclude``)."""
     base = wh.read_base(FACT).select(*FACT_COLUMNS)
-    ids = [i for i in wh.committed() if i != exclude]
-    for frame in wh._batch_frames(FACT, ids):
+    for frame in wh.batch_frames(FACT, _included(wh, exclude)):
         base = base.unionByName(frame.select(*FACT_COLUMNS))
     return base
 

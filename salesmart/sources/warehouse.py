@@ -165,10 +165,11 @@ class Warehouse:
             ids.extend(r["batch_id"] for r in commits.select("batch_id").distinct().collect())
         return sorted(set(ids))
 
-    def _batch_frames(self, table: str, ids: list[str]) -> list[DataFrame]:
+    def batch_frames(self, table: str, ids: list[str]) -> list[DataFrame]:
+        """Rows of the given batches of ``table``, here and in the base, one frame per folder."""
         frames = []
         if self.base is not None:
-            frames.extend(self.base._batch_frames(table, ids))
+            frames.extend(self.base.batch_frames(table, ids))
         if table in self._batched and ids:
             batches = self._read(self.path(f"{table}__batches"), f"{table}__batches")
             frames.append(batches.where(F.col("batch_id").isin(ids)).drop("batch_id"))
@@ -177,7 +178,7 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The table as readers see it: base rows plus committed batches."""
         df = self.read_base(table) if self.has(table) else None
-        frames = self._batch_frames(table, self.committed())
+        frames = self.batch_frames(table, self.committed())
         for frame in frames:
             df = frame if df is None else df.unionByName(frame)
         if df is None:
@@ -186,7 +187,7 @@ class Warehouse:
 
     def read_batches(self, table: str, ids: list[str]) -> DataFrame | None:
         """Rows of the given committed batches of ``table``, or None if there are none."""
-        frames = self._batch_frames(table, ids)
+        frames = self.batch_frames(table, ids)
         if not frames:
             return None
         df = frames[0]

@@ -139,20 +139,11 @@ class RequestStreamIngest:
             requests = requests.join(history.select("request_id"), "request_id", "left_anti")
             numbered_before = history.count()
         before_stream = _own_batches(wh, self.prefix) + [batch_id]
-        id_base = ingest.request_id_base(_kept_without(wh, "sales_orders", before_stream),
-                                         _kept_without(wh, "sales_lines", before_stream))
+        id_base = ingest.request_id_base(context.kept(wh, "sales_orders", before_stream),
+                                         context.kept(wh, "sales_lines", before_stream))
         apply_order_requests(wh, requests, batch_id, id_base=id_base, numbered_before=numbered_before)
 
     def verdicts(self) -> DataFrame:
         frames = self.wh.read_batches("order_request_verdicts", _own_batches(self.wh, self.prefix))
         return frames.select(*REQUEST_COLUMNS) if frames is not None else None
 
-
-def _kept_without(wh: Warehouse, name: str, batch_ids: list[str]) -> DataFrame:
-    """Kept rows of a table without the given batches (the state before a stream)."""
-    _, columns = context.LOAD_RULES[name]
-    base = wh.read_base(context.audit_table(name)).where("status = 'kept'").select(*columns)
-    ids = [i for i in wh.committed() if i not in batch_ids]
-    for frame in wh._batch_frames(name, ids):
-        base = base.unionByName(frame.select(*columns))
-    return base
