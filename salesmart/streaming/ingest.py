@@ -19,6 +19,7 @@ from salesmart.functions.calendar import day_of_week
 from salesmart.functions.times import hour_of, time_period
 from salesmart.jobs import context
 from salesmart.jobs.ingest import INCOMING_COLUMNS, REQUEST_COLUMNS, apply_incoming_lines, apply_order_requests
+from salesmart.operators.broadcast import rows_with_keys
 from salesmart.operators.positions import number_by_file
 from salesmart.plans import ingest
 from salesmart.sources.warehouse import Warehouse
@@ -29,10 +30,18 @@ def _own_batches(wh: Warehouse, prefix: str, exclude: str | None = None) -> list
 
 
 class LineStreamIngest:
-    """``foreachBatch`` handler applying incoming lines to a warehouse."""
+    """``foreachBatch`` handler applying incoming lines to a warehouse.
+
+    Only the part of the stream's history that shares a line id or an order
+    id with the micro-batch is read (the batch's keys are broadcast into the
+    history scan), and the number of rows seen so far is carried from batch
+    to batch, so a micro-batch costs in proportion to itself, not to the
+    stream so far. After a restart the count is taken once from the history.
+    """
 
     def __init__(self, wh: Warehouse, prefix: str = "linestream"):
         self.wh, self.prefix = wh, prefix
+        self._seen: tuple[str, int] | None = None
 
     def batch_id(self, epoch_id: int) -> str:
         return f"{self.prefix}-{epoch_id:012d}"
@@ -40,12 +49,22 @@ class LineStreamIngest:
     def history(self, batch_id: str) -> DataFrame | None:
         return self.wh.read_batches("incoming_lines_verdicts", _own_batches(self.wh, self.prefix, batch_id))
 
+    def _rows_before(self, batch_id: str, history: DataFrame | None) -> int:
+        if self._seen is not None and self._seen[0] < batch_id:
+            return self._seen[1]
+        return history.count() if history is not None else 0
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         batch_id = self.batch_id(epoch_id)
         history = self.history(batch_id)
-        seen = history.count() if history is not None else 0
-        rows = number_by_file(batch, "source_row", start=seen)
-        apply_incoming_lines(self.wh, rows, batch_id, history=history)
+        seen = self._rows_before(batch_id, history)
+        rows = number_by_file(batch, "source_row", start=seen).checkpoint(eager=True)
+        relevant = None
+        if history is not None:
+            relevant = rows_with_keys(history, rows, "line_id").unionByName(
+                rows_with_keys(history, rows, "order_id")).distinct()
+        apply_incoming_lines(self.wh, rows, batch_id, history=relevant)
+        self._seen = (batch_id, seen + rows.count())
         self.after_batch(batch_id)
 
     def after_batch(self, batch_id: str) -> None:
@@ -127,21 +146,36 @@ class RequestStreamIngest:
 
     def __init__(self, wh: Warehouse, prefix: str = "requeststream"):
         self.wh, self.prefix = wh, prefix
+        self._numbered: tuple[str, int] | None = None
+        self._id_base: tuple[int, int] | None = None
+
+    def _base_ids(self, batch_id: str) -> tuple[int, int]:
+        """Largest order and line ids before the stream's first batch (read once)."""
+        if self._id_base is None:
+            before_stream = _own_batches(self.wh, self.prefix) + [batch_id]
+            orders, lines = ingest.request_id_base(context.kept(self.wh, "sales_orders", before_stream),
+                                                   context.kept(self.wh, "sales_lines", before_stream))
+            row = self.wh.spark.range(1).select(orders.alias("o"), lines.alias("l")).first()
+            self._id_base = (row["o"], row["l"])
+        return self._id_base
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         wh = self.wh
         batch_id = f"{self.prefix}-{epoch_id:012d}"
-        earlier = _own_batches(wh, self.prefix, batch_id)
-        history = wh.read_batches("order_request_verdicts", earlier)
-        requests = batch.select("request_id", "product_id", "quantity", "requested_at")
+        history = wh.read_batches("order_request_verdicts", _own_batches(wh, self.prefix, batch_id))
+        requests = batch.select("request_id", "product_id", "quantity", "requested_at").checkpoint(eager=True)
         numbered_before = 0
         if history is not None:
-            requests = requests.join(history.select("request_id"), "request_id", "left_anti")
-            numbered_before = history.count()
-        before_stream = _own_batches(wh, self.prefix) + [batch_id]
-        id_base = ingest.request_id_base(context.kept(wh, "sales_orders", before_stream),
-                                         context.kept(wh, "sales_lines", before_stream))
-        apply_order_requests(wh, requests, batch_id, id_base=id_base, numbered_before=numbered_before)
+            seen = rows_with_keys(history.select("request_id"), requests, "request_id")
+            requests = requests.join(seen, "request_id", "left_anti")
+            if self._numbered is not None and self._numbered[0] < batch_id:
+                numbered_before = self._numbered[1]
+            else:
+                numbered_before = history.count()
+        max_order, max_line = self._base_ids(batch_id)
+        verdicts = apply_order_requests(wh, requests, batch_id, id_base=(F.lit(max_order), F.lit(max_line)),
+                                        numbered_before=numbered_before)
+        self._numbered = (batch_id, numbered_before + verdicts.count())
 
     def verdicts(self) -> DataFrame:
         frames = self.wh.read_batches("order_request_verdicts", _own_batches(self.wh, self.prefix))
