@@ -46,6 +46,7 @@ class Warehouse:
         self._batched: set[str] = set()
         self._schemas: dict[str, StructType] = {}
         self._unrecorded: list[tuple[str, str, str]] = []
+        self._commits: list[tuple[str, str]] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, base: "Warehouse | None" = None) -> "Warehouse":
@@ -149,20 +150,27 @@ class Warehouse:
 
     def commit(self, job: str, batch_id: str) -> None:
         self._flush_manifest()
+        commits = self._commit_rows()
         rows = self.spark.createDataFrame([(job, batch_id)], "job string, batch_id string")
         rows.write.mode("append").parquet(self.path(COMMITS))
         self._own.add(COMMITS)
+        commits.append((job, batch_id))
+
+    def _commit_rows(self) -> list[tuple[str, str]]:
+        """This warehouse's commit rows, read once and then kept current (one writer per warehouse)."""
+        if self._commits is None:
+            self._commits = []
+            if COMMITS in self._own:
+                self._commits = [(r["job"], r["batch_id"]) for r in
+                                 self.spark.read.parquet(self.path(COMMITS)).collect()]
+        return self._commits
 
     def committed(self, job: str | None = None) -> list[str]:
-        """Committed batch ids, here and in the base (a handful of rows)."""
+        """Committed batch ids, here and in the base."""
         ids: list[str] = []
         if self.base is not None:
             ids.extend(self.base.committed(job))
-        if COMMITS in self._own:
-            commits = self.spark.read.parquet(self.path(COMMITS))
-            if job is not None:
-                commits = commits.where(F.col("job") == job)
-            ids.extend(r["batch_id"] for r in commits.select("batch_id").distinct().collect())
+        ids.extend(b for j, b in self._commit_rows() if job is None or j == job)
         return sorted(set(ids))
 
     def batch_frames(self, table: str, ids: list[str]) -> list[DataFrame]:
