@@ -78,6 +78,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     fact = build_fact(kept(wh, "sales_orders"), kept(wh, "sales_lines"), products,
                       kept(wh, "product_types"))
     wh.save(fact, FACT, partition_by=["order_year", "order_month"])
+    wh.flush_manifest()
     _STATES[(spark.sparkContext.applicationId, data_dir)] = wh
     return wh
 

@@ -39,6 +39,7 @@ def publish_marts(wh: Warehouse) -> DataFrame:
         stored = wh.publish(builder(fact), name)
         counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"),
                                                                                "row_count"))
+    wh.flush_manifest()
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -78,6 +79,7 @@ def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.append(_stage("ingest_order_requests", requests, verdicts, "accepted"))
     publish_marts(wh)
     wh.publish_catalog(CATALOG_DATABASE, CATALOG_TABLES)
+    wh.flush_manifest()
     empty = spark.range(0)
     stages.append(_stage("refresh_marts", empty, None))
     return reduce(DataFrame.unionByName, stages)

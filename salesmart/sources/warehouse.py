@@ -80,11 +80,9 @@ class Warehouse:
             return
         self._schemas[key] = schema
         self._unrecorded.append((table, kind, schema.json()))
-        if kind == "base":
-            self._flush_manifest()
 
-    def _flush_manifest(self) -> None:
-        """Write buffered manifest entries (batch tables are recorded with their commit)."""
+    def flush_manifest(self) -> None:
+        """Write buffered manifest entries: at every commit, and at the end of a run."""
         if not self._unrecorded:
             return
         rows, self._unrecorded = self._unrecorded, []
@@ -149,7 +147,7 @@ class Warehouse:
         self._batched.add(table)
 
     def commit(self, job: str, batch_id: str) -> None:
-        self._flush_manifest()
+        self.flush_manifest()
         commits = self._commit_rows()
         rows = self.spark.createDataFrame([(job, batch_id)], "job string, batch_id string")
         rows.write.mode("append").parquet(self.path(COMMITS))
