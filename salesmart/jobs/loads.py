@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs import context
+from salesmart.plans import loads
+from salesmart.sources.tables import read_input
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -29,6 +31,11 @@ def load_sales_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "sales_orders")
 
 
+def normalize_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical order times with hour, working-hours flag, meal period and parse flag."""
+    return loads.normalized_order_times(read_input(spark, data_dir, "sales_orders", source_row=True))
+
+
 def load_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with status and reason; kept line ids are unique."""
     return _load(spark, data_dir, "sales_lines")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.times import normalize_time
+from salesmart.functions.times import hour_of, normalize_time, time_period, working_hours
 from salesmart.operators.keys import first_valid_row
 from salesmart.schemas import PRODUCT_TYPE_WIDTHS, PRODUCT_WIDTHS
 
@@ -65,6 +65,20 @@ def load_sales_orders_rows(raw: DataFrame) -> DataFrame:
                           "status", "reason")
 
 
+def normalized_order_times(raw: DataFrame) -> DataFrame:
+    """Every order header with its canonical time, hour, hours flag and meal period.
+
+    ``parse_ok`` is false exactly when a time was typed but cannot be read.
+    """
+    t = normalize_time(F.col("order_time"))
+    hour = hour_of(t)
+    return raw.select(
+        "source_row", "order_id", F.col("order_time").alias("order_time_raw"), t.alias("order_time"),
+        hour.alias("order_hour"), working_hours(t).alias("working_hours"),
+        time_period(hour).alias("time_period"),
+        (~(F.col("order_time").isNotNull() & t.isNull())).alias("parse_ok"))
+
+
 def load_sales_lines_rows(raw: DataFrame) -> DataFrame:
     checked = validate_keys(raw, "line_id")
     return checked.select("source_row", "line_id", "order_id", "product_id", "quantity", "status", "reason")

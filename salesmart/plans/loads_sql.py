@@ -81,3 +81,12 @@ LOAD_PRODUCT_TYPES_SQL = "SELECT * FROM load_product_types"
 LOAD_SALES_ORDERS_SQL = "SELECT * FROM load_sales_orders"
 LOAD_SALES_LINES_SQL = "SELECT * FROM load_sales_lines"
 BUILD_SALES_FACT_SQL = "SELECT * FROM sales_fact"
+
+NORMALIZE_ORDER_TIMES_SQL = """
+SELECT source_row, order_id, order_time_raw, order_time, CAST(substr(order_time, 1, 2) AS INTEGER) AS order_hour,
+       CASE WHEN order_time BETWEEN '10:00:00' AND '23:00:00' THEN 1 ELSE 0 END AS working_hours,
+       CASE WHEN CAST(substr(order_time, 1, 2) AS INTEGER) BETWEEN 12 AND 14 THEN 'Lunch'
+            WHEN CAST(substr(order_time, 1, 2) AS INTEGER) BETWEEN 18 AND 20 THEN 'Dinner' ELSE 'Other' END
+         AS time_period,
+       NOT (order_time_raw IS NOT NULL AND order_time IS NULL) AS parse_ok
+FROM sales_orders_rows"""
