@@ -65,8 +65,10 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     linked = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     stay = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    moves = linked.unionByName(stay).repartition(parts, "dst").checkpoint(eager=True)
+    all_moves = linked.unionByName(stay).checkpoint(eager=True)
+    # About a hundred thousand moves per partition, at most one per core.
+    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-all_moves.count() // 100_000)))
+    moves = all_moves.repartition(parts, "dst").checkpoint(eager=True)
     scores = nodes.select("node", F.lit(1.0 / k).alias("score")).checkpoint(eager=True)
     base = (1.0 - damping) / k
 
