@@ -41,7 +41,6 @@ def run_load(spark: SparkSession, data_dir: str, wh: Warehouse, name: str) -> Da
 
 def ordered_audit(wh: Warehouse, name: str) -> DataFrame:
     """The stored load output in its declared column order."""
-    rule, _ = LOAD_RULES[name]
     stored = wh.read_base(audit_table(name))
     columns = {"products": ["source_row", "product_id", "type_id", "size", "price"],
                "product_types": ["source_row", "type_id", "name", "category", "ingredients"],
