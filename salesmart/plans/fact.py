@@ -19,6 +19,9 @@ from salesmart.operators.broadcast import small_side
 from salesmart.schemas import FACT_COLUMNS
 
 INGREDIENT_TERM = "olives"
+# Menu rows carry ingredient lists of up to a few KB, so the broadcast bound is
+# lower than for key-only tables.
+MENU_BROADCAST_ROWS = 50_000
 
 
 def ingredient_flag_rows(types: DataFrame, term: str = INGREDIENT_TERM) -> DataFrame:
@@ -52,7 +55,7 @@ def build_fact(orders: DataFrame, lines: DataFrame, products: DataFrame, types:
                term: str = INGREDIENT_TERM, open_time: str = OPEN_TIME,
                close_time: str = CLOSE_TIME, menu_rows: int | None = None) -> DataFrame:
     """Denormalize kept lines, orders, products and types into the fact rows."""
-    menu = small_side(menu_dimension(products, types, term), known_rows=menu_rows)
+    menu = small_side(menu_dimension(products, types, term), MENU_BROADCAST_ROWS, known_rows=menu_rows)
     # Orders grow with sales: join them by sort-merge on the order id, which
     # spreads the work over the shuffle partitions and spills instead of
     # holding a growing table in every task (skewed ids are split by AQE).

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.times import CLOSE_TIME, OPEN_TIME
+from salesmart.operators.broadcast import small_side
 from salesmart.operators.prefix import max_of_earlier_rows
 
 LARGE_QUANTITY = 10
@@ -43,7 +44,7 @@ def referential_integrity_report(orders: DataFrame, lines: DataFrame, products:
     """Counts of broken references; NULL references count as broken."""
     checks = [
         ("lines_without_order", lines.join(orders.select("order_id"), "order_id", "left_anti")),
-        ("lines_unknown_product", lines.join(F.broadcast(products.select("product_id")), "product_id", "left_anti")),
+        ("lines_unknown_product", lines.join(small_side(products.select("product_id")), "product_id", "left_anti")),
         ("orders_without_lines", orders.join(lines.select("order_id"), "order_id", "left_anti")),
         ("products_unknown_type", products.join(types.select("type_id"), "type_id", "left_anti")),
     ]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.numeric import line_revenue
+from salesmart.operators.broadcast import small_side
 from salesmart.functions.times import CLOSE_TIME, OPEN_TIME, stamp_time
 
 
@@ -23,7 +24,7 @@ def distinct_requests(stream: DataFrame) -> DataFrame:
 
 def judged_requests(stream: DataFrame, products: DataFrame, open_time: str = OPEN_TIME,
                     close_time: str = CLOSE_TIME) -> DataFrame:
-    menu = F.broadcast(products.select("product_id", F.col("price").alias("_price"), F.lit(True).alias("_known")))
+    menu = small_side(products.select("product_id", F.col("price").alias("_price"), F.lit(True).alias("_known")))
     joined = distinct_requests(stream).join(menu, "product_id", "left")
     t = stamp_time(F.col("requested_at"))
     reason = (F.when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit("unknown_product"))
