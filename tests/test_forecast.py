@@ -73,3 +73,22 @@ def test_segments_assign_each_order_to_its_nearest_centre(fact):
     out = clusters.basket_clusters(fact)
     assert out.count() == fact.select("order_id").distinct().count()
     assert out.select("order_id").distinct().count() == out.count()
+
+
+def test_segment_profile_matches_per_order_rows(fact):
+    from salesmart.plans import reports
+    segments = clusters.basket_clusters(fact)
+    stats = reports.order_basket_stats(fact)
+    profile = {r["cluster"]: r for r in clusters.basket_segment_profile(segments, stats).collect()}
+    per_order = {r["order_id"]: r for r in stats.collect()}
+    groups = {}
+    for r in segments.collect():
+        groups.setdefault(r["cluster"], []).append(per_order[r["order_id"]])
+    total = sum(len(g) for g in groups.values())
+    assert set(profile) == set(groups)
+    for cluster, rows in groups.items():
+        values = [r["order_value"] for r in rows if r["order_value"] is not None]
+        assert profile[cluster]["orders"] == len(rows)
+        assert profile[cluster]["pct_orders"] == pytest.approx(100 * len(rows) / total)
+        assert profile[cluster]["avg_lines"] == pytest.approx(sum(r["lines"] for r in rows) / len(rows))
+        assert profile[cluster]["avg_order_value"] == pytest.approx(sum(values) / len(values))
