@@ -14,23 +14,31 @@ from pyspark.sql import functions as F
 from salesmart.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000,
+                         rounds_per_checkpoint: int = 5) -> DataFrame:
     """Label each node with the smallest node id reachable from it.
 
     Undirected min-label propagation: each round a node takes the smallest
-    label among itself and its neighbours. Stops when no label changes.
-    Returns ``(node, component)``.
+    label among itself and its neighbours. Every node also links to itself,
+    so a round is one join and one grouped minimum over the previous labels;
+    rounds are chained ``rounds_per_checkpoint`` at a time between reliable
+    checkpoints and stop when a chunk changes no label. Returns
+    ``(node, component)``.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = (edges.select("src", "dst")
+             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+             .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")))
+             .distinct().checkpoint(eager=True))
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        updated = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-                   .checkpoint(eager=True))
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
+    for _ in range(0, max_rounds, rounds_per_checkpoint):
+        start = labels
+        for _ in range(rounds_per_checkpoint):
+            labels = (links.join(labels, links.src == labels.node)
+                      .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("label")))
+        labels = labels.checkpoint(eager=True)
+        changed = labels.join(start.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
