@@ -101,3 +101,28 @@ def csv_round_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
                       context.kept(wh, "products"), context.kept(wh, "product_types"))
     wh.save(fact, context.FACT, partition_by=["order_year", "order_month"])
     return wh.read_base(context.FACT).select(*context.FACT_COLUMNS)
+
+
+# File dialect of each text export.
+TEXT_DIALECTS = {"products": text_files.PLAIN, "sales_orders": text_files.PLAIN,
+                 "sales_lines": text_files.PLAIN, "product_types": text_files.QUOTED}
+
+
+def build_from_text_exports(spark: SparkSession, folder: str) -> Warehouse:
+    """Load the four text exports found as ``<folder>/<table>/`` (files in the
+    table's dialect) and build the fact table from them.
+
+    Rows that do not fit the declared schema are rejected as ``malformed``
+    with the other load rejects instead of failing the load.
+    """
+    wh = Warehouse.fresh(spark)
+    rules = {"products": loads.load_products_rows, "product_types": loads.load_product_types_rows,
+             "sales_orders": loads.load_sales_orders_rows, "sales_lines": loads.load_sales_lines_rows}
+    for name, dialect in TEXT_DIALECTS.items():
+        rows = text_files.read_tolerant(spark, f"{folder.rstrip('/')}/{name}", INPUT_SCHEMAS[name], dialect)
+        wh.save(rules[name](rows), context.audit_table(name), partition_by=["status"])
+    fact = build_fact(context.kept(wh, "sales_orders"), context.kept(wh, "sales_lines"),
+                      context.kept(wh, "products"), context.kept(wh, "product_types"))
+    wh.save(fact, context.FACT, partition_by=["order_year", "order_month"])
+    wh.flush_manifest()
+    return wh

@@ -50,3 +50,19 @@ def test_windows_1252_round_trip(spark):
     assert back["name"] == "“Quoted” – Crème" and back["ingredients"] == "Olives €"
     assert load_product_types_rows(text_files.read_back(spark, folder + "/types", PRODUCT_TYPES,
                                                         text_files.QUOTED)).first()["status"] == "kept"
+
+
+def test_warehouse_from_text_exports_equals_parquet_build(spark):
+    from salesmart.jobs import context, loads, warehouse_runs
+    from salesmart.sources.tables import read_input
+    from tests.compare import assert_same_rows
+    from tests.fixtures import EDGE_TABLES, write_tables
+
+    parquet_dir = write_tables(EDGE_TABLES)
+    text_dir = tempfile.mkdtemp(prefix="salesmart-exports-")
+    for name, dialect in warehouse_runs.TEXT_DIALECTS.items():
+        text_files.export(read_input(spark, parquet_dir, name, source_row=True), f"{text_dir}/{name}", dialect)
+    wh = warehouse_runs.build_from_text_exports(spark, text_dir)
+    expected = loads.build_sales_fact(spark, parquet_dir)
+    got = context.fact_rows(wh)
+    assert_same_rows(got.collect(), expected.collect(), got.columns)
