@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 from salesmart.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000,
-                         rounds_per_checkpoint: int = 5) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id reachable from it.
 
-    Undirected min-label propagation: each round a node takes the smallest
-    label among itself and its neighbours. Every node also links to itself,
-    so a round is one join and one grouped minimum over the previous labels;
-    rounds are chained ``rounds_per_checkpoint`` at a time between reliable
-    checkpoints and stop when a chunk changes no label. Returns
+    Each round a node takes the smallest label among itself and its neighbours, and then the label which
+    the node of that name has taken, so that labels travel twice as far each round and a long chain needs few
+    rounds. Rounds go on until no label changes; each ends with a reliable checkpoint. Returns
     ``(node, component)``.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
@@ -30,17 +27,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
              .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
              .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")))
              .distinct().checkpoint(eager=True))
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(0, max_rounds, rounds_per_checkpoint):
-        start = labels
-        for _ in range(rounds_per_checkpoint):
-            labels = (links.join(labels, links.src == labels.node)
-                      .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("label")))
-        labels = labels.checkpoint(eager=True)
-        changed = labels.join(start.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        if changed == 0:
-            break
+    labels = nodes.select("node", F.col("node").alias("label")).distinct()
+    changed = True
+    while changed:
+        nearest = (links.join(labels, links.src == labels.node)
+                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("label")))
+        named = labels.select(F.col("node").alias("_name"), F.col("label").alias("_next"))
+        old = labels.withColumnRenamed("label", "_old")
+        stepped = (nearest.join(named, nearest.label == named._name).join(old, "node")
+                   .select("node", F.least("label", "_next").alias("label"), "_old").checkpoint(eager=True))
+        changed = not stepped.where(F.col("label") != F.col("_old")).isEmpty()
+        labels = stepped.select("node", "label")
     return labels.withColumnRenamed("label", "component")
 
 
