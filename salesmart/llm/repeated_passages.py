@@ -6,7 +6,7 @@ Names that occur once are dropped. For the rest, runs of windows with one name a
 shard of that name. There a suffix automaton of the runs seen so far is the reference, and each further run streams
 through it in document order: where its matching statistics reach the threshold, the passage is a repeat.
 
-A task sends equal runs once and settles their repeats itself, and runs under a name found very often are sent window by
+Copies of a whole text are set aside first. A task sends equal runs once and settles their repeats itself, and runs under a name found very often are sent window by
 window, each under its own hash, so a passage that most documents share burdens no single shard.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import WORD, bind, word_count
 from salesmart.llm.words import HashIndex, mix, word_batches
+from salesmart.session import ensure_checkpoint_dir
 
 RUN_WORDS = 6
 OFTEN = 2000
@@ -107,11 +108,16 @@ def _window_names(hashes: np.ndarray, rows: np.ndarray, window: int) -> tuple[np
 
 
 def _names_by_document(documents: DataFrame, window: int) -> DataFrame:
-    """`doc_id` and `names`, one per run."""
+    """`doc_id` and `names` of its runs; a name that a document has more often is given twice."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, words in word_batches(batch.column("text")):
                 row, _, _, names = _window_names(words.hashes(), words.rows, window)
+                order = np.lexsort((names, row))
+                row, names = row[order], names[order]
+                keep = np.ones(len(row), bool)
+                keep[2:] = (names[2:] != names[:-2]) | (row[2:] != row[:-2])
+                row, names = row[keep], names[keep]
                 bounds = np.searchsorted(row, np.arange(last - first + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(names.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[first:last], lists], names=["doc_id", "names"])
@@ -134,7 +140,7 @@ def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _runs(wanted: DataFrame, window: int) -> DataFrame:
-    """Runs to match: `shard`, `doc_id`, `start`, `windows`, `content` hash and `words`, which are null for settled repeats."""
+    """Runs to match: `shard`, `doc_id`, `start`, `windows` and `words`, which are null for settled repeats."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = HashIndex()
         for batch in batches:
@@ -162,17 +168,17 @@ def _runs(wanted: DataFrame, window: int) -> DataFrame:
                 data = (hashes[_ragged(start, sent)] >> np.uint64(32)).astype("<u4")
                 valid = pa.py_buffer(np.packbits(fresh, bitorder="little").tobytes())
                 binary = pa.Array.from_buffers(pa.binary(), len(run), [valid, pa.py_buffer(bounds), pa.py_buffer(data)])
-                # Settled repeats need no shard and are spread by their own hash.
-                shard = np.where(fresh, names, mix(run + start.astype(np.uint64) + np.uint64(first)))
+                # Settled repeats need no shard and are spread by their text.
+                shard = np.where(fresh, names, hashes[words.rows[row]])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(shard.view(np.int64)), batch.column("doc_id").take(pa.array(row + first)), pa.array(start - words.rows[row]),
-                     pa.array(windows), pa.array(content.view(np.int64)), binary],
-                    names=["shard", "doc_id", "start", "windows", "content", "words"])
+                     pa.array(windows), binary],
+                    names=["shard", "doc_id", "start", "windows", "words"])
 
     kind = wanted.schema["doc_id"].dataType.simpleString()
     # In document order, so that the first of equal runs in a task is the earliest.
     return wanted.sortWithinPartitions("doc_id").mapInArrow(
-        cut, f"shard long, doc_id {kind}, start long, windows long, content long, words binary")
+        cut, f"shard long, doc_id {kind}, start long, windows long, words binary")
 
 
 def _repeats(runs: DataFrame, window: int) -> DataFrame:
@@ -191,22 +197,22 @@ def _repeats(runs: DataFrame, window: int) -> DataFrame:
                     else:
                         found[-1] = (row, found[-1][1], start + end - window + 1)
 
-            columns = [batch.column(c).to_pylist() for c in ("shard", "doc_id", "start", "windows", "content", "words")]
-            for row, (name, doc, start, windows, content, words) in enumerate(zip(*columns, strict=True)):
+            columns = [batch.column(c).to_pylist() for c in ("shard", "doc_id", "start", "windows", "words")]
+            for row, (name, doc, start, windows, words) in enumerate(zip(*columns, strict=True)):
                 if words is None:
                     found.append((row, start, start + windows - 1))
                 elif name != shard:
-                    shard, previous, waiting, seen, reference = name, (doc, start), words, {content}, None
+                    shard, previous, waiting, seen, reference = name, (doc, start), words, {words}, None
                 elif (doc, start) == previous:
                     continue
-                elif content in seen:
+                elif words in seen:
                     found.append((row, start, start + windows - 1))
                 else:
                     if reference is None:
                         reference = SuffixAutomaton()
                         reference.read(np.frombuffer(waiting, "<u4").tolist())
                     stream(row, start, words)
-                    seen.add(content)
+                    seen.add(words)
                     previous = (doc, start)
             if found:
                 rows, first, last = zip(*found, strict=True)
@@ -229,6 +235,13 @@ def _without(text: Column, repeats: Column, n_words: Column, window: int) -> Col
         kept, lambda r: F.slice(p, (r["from"] + 1).cast("int"), (r["to"] - r["from"]).cast("int")))), ""))
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """`doc_id` of documents whose whole text an earlier document has."""
+    keyed = texts.select("doc_id", F.md5(F.col("text").cast("binary")).alias("text_key"))
+    first = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    return keyed.join(first, "text_key").where("doc_id != first").select("doc_id").distinct()
+
+
 def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFrame:
     """Add `n_words`, `n_removed` and `kept_text` to documents with a unique `doc_id` and a `text`.
 
@@ -237,15 +250,19 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     given. A null text has no words and stays null. Rows that repeat a doc_id with the same text are judged as one
     document; a row without doc_id is kept whole and is nobody's reference. All other columns stay.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select("doc_id", "text").where("doc_id is not null")
     names = _names_by_document(texts, window).select("doc_id", F.explode("names").alias("name"))
     repeated = names.groupBy("name").agg(F.count("*").alias("n")).where("n > 1")
     asked = (names.join(repeated, "name").groupBy("doc_id")
              .agg(F.collect_set("name").alias("names"), F.collect_set(F.when(F.col("n") > OFTEN, F.col("name"))).alias("often")))
-    found = _repeats(_runs(texts.join(asked, "doc_id"), window), window)
+    copies = _copies(texts.where("text is not null")).checkpoint()
+    found = _repeats(_runs(texts.join(asked.join(copies, "doc_id", "left_anti"), "doc_id"), window), window)
     repeats = found.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("_repeats"))
+    repeats = repeats.unionByName(copies.select(F.col("doc_id").alias("_doc_id"), F.lit(None).cast(repeats.schema["_repeats"].dataType).alias("_repeats")))
     joined = (documents.join(repeats, F.col("doc_id") == F.col("_doc_id"), "left")
               .withColumn("n_words", word_count(F.col("text"))))
-    text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_repeats"), F.col("n_words"), window))
+    copied = F.col("_doc_id").isNotNull() & F.col("_repeats").isNull() & (F.col("n_words") >= window)
+    text = F.when(copied, "").when(F.col("_repeats").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_repeats"), F.col("n_words"), window))
     return (joined.withColumn("kept_text", text).withColumn("n_removed", F.col("n_words") - word_count(F.col("kept_text")))
             .drop("_doc_id", "_repeats"))
