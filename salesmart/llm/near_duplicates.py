@@ -1,10 +1,10 @@
 """Near duplicates among whole texts by b-bit MinHash, confirmed on full shingle sets.
 
-Texts with the same set of word shingles form one class and are compared once. Each class has 256 minima; runs of
-them are the bands that bring candidates together, and the two low bits of each are kept, packed, to estimate
+Texts with the same set of word shingles form one class and are compared once. Each class has 1024 minima; runs of
+the first 256 are the bands that bring candidates together, and the two low bits of each are kept, packed, to estimate
 similarities by counting equal bits, corrected for bits that agree by chance. In every bucket of a band only one
-leader is compared with the rest: the class that shares most buckets, which in a group of edited copies is the text they
-stem from. Only where a bucket still holds several components are their members compared with each other.
+leader is compared with the rest: the class that shares most buckets, which in a group of edited copies is the
+text they stem from. Only where a bucket still holds several components are their members compared with each other.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from salesmart.llm.words import mix, word_batches
 from salesmart.operators.graph import connected_components
 from salesmart.session import ensure_checkpoint_dir
 
-MINIMA = 256
+MINIMA = 1024
+BANDED = 256  # Minima that form bands; all of them serve the estimate.
 LOW_BITS = 0x5555555555555555
 MISSED = 1e-4  # Largest chance that a pair just at the threshold shares no band.
 _SPREAD = np.random.default_rng(11)
@@ -31,7 +32,7 @@ _PLACES = _SPREAD.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.
 
 def band_rows(similarity: float) -> int:
     """Most minima per band with which a pair at this similarity is still found almost surely."""
-    return max(r for r in range(1, 33) if r == 1 or (1 - similarity**r) ** (MINIMA // r) <= MISSED)
+    return max(r for r in range(1, 33) if r == 1 or (1 - similarity**r) ** (BANDED // r) <= MISSED)
 
 
 def shingle_sets(hashes: np.ndarray, rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -52,11 +53,11 @@ def shingle_sets(hashes: np.ndarray, rows: np.ndarray, width: int) -> Iterator[n
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
-    """The 256 smallest values of a shingle set, each under a permutation of its own."""
+    """The 1024 smallest values of a shingle set, each under a permutation of its own."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     best = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
-    for first in range(0, len(low), 128):
-        block = low[first : first + 128, None] * _FACTORS
+    for first in range(0, len(low), 64):
+        block = low[first : first + 64, None] * _FACTORS
         block += _SHIFTS
         np.minimum(best, block.min(axis=0), out=best)
     return best
@@ -64,7 +65,7 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 def signatures(documents: DataFrame, width: int, rows_per_band: int) -> DataFrame:
     """`doc_id`, `n_shingles`, `set_key`, `bits` (packed low bits) and `bands` (one hash each) of every document."""
-    bands = MINIMA // rows_per_band
+    bands = BANDED // rows_per_band
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +138,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
              .select(F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst")).distinct())
 
     chance = 0.25 + 0.75 * percent / 100
-    least = percent / 100 - 5 * (chance * (1 - chance) / MINIMA) ** 0.5 / 0.75
+    least = percent / 100 - 4 * (chance * (1 - chance) / MINIMA) ** 0.5 / 0.75
 
     def likely(a: str, b: str) -> Column:
         sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]
