@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,8 +143,14 @@ def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _runs(wanted: DataFrame, window: int) -> DataFrame:
     """Runs to match: `shard`, `doc_id`, `start`, `windows` and `words`, which are null for settled repeats."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = HashIndex()
+        seen, last_id = HashIndex(), None
         for batch in batches:
+            ids = batch.column("doc_id")
+            if not len(ids):
+                continue
+            # Rows with one id follow each other here; the first stands for all.
+            new = np.r_[ids[0].as_py() != last_id, pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)].astype(bool)
+            last_id, batch = ids[-1].as_py(), batch.filter(pa.array(new))
             asked, often = (np.unique(batch.column(c).flatten().to_numpy(zero_copy_only=False)).view(np.uint64) for c in ("names", "often"))
             for first, _, words in word_batches(batch.column("text")):
                 hashes = words.hashes()
