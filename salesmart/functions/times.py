@@ -41,8 +41,25 @@ def normalize_time(raw: Column) -> Column:
 
 
 def stamp_time(ts: Column) -> Column:
-    """Time of day of a timestamp as ``HH:MM:SS``, fraction dropped."""
-    return F.date_format(ts, "HH:mm:ss")
+    """Time of day of a zone-free timestamp as ``HH:MM:SS``, fraction dropped."""
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 12, 8)
+
+
+def stamp_hour(ts: Column) -> Column:
+    """Start of the hour of a zone-free timestamp."""
+    return F.concat(F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
+def stamp_literal(value) -> Column:
+    """A date and time as a zone-free constant; a Python datetime would pass through the machine's time zone."""
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
+
+
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Seconds from one zone-free timestamp to another, with fraction."""
+    gap = later - earlier
+    part = lambda unit: F.extract(F.lit(unit), gap).cast("double")
+    return part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")
 
 
 def hour_of(time_text: Column) -> Column:

@@ -8,6 +8,7 @@ and input folder; the reports then read the stored, partitioned fact table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import loads
 from salesmart.plans.fact import build_fact
@@ -24,7 +25,14 @@ LOAD_RULES = {
 FACT = "sales_fact"
 FACT_COLUMNS = FACT_COLUMNS_DECLARED
 
-_STATES: dict[tuple[str, str], Warehouse] = {}
+_STATES: dict[tuple[str, str], tuple[list, Warehouse]] = {}
+
+
+def _input_files(spark: SparkSession, data_dir: str) -> list:
+    """Path, size and modification time of every file of the loaded exports."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{data_dir}/{name}.parquet" for name in LOAD_RULES])
+    return sorted(map(tuple, files.select("path", "length", F.col("modificationTime").cast("double")).collect()))
 
 
 def audit_table(name: str) -> str:
@@ -70,7 +78,7 @@ def kept(wh: Warehouse, name: str, exclude: str | list[str] | None = None) -> Da
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """Reset (a fresh namespace), run the four loads and store the fact table."""
-    wh = Warehouse.fresh(spark)
+    wh, files = Warehouse.fresh(spark), _input_files(spark, data_dir)
     for name in LOAD_RULES:
         run_load(spark, data_dir, wh, name)
     products = kept(wh, "products")
@@ -78,14 +86,14 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
                       kept(wh, "product_types"))
     wh.save(fact, FACT, partition_by=["order_year", "order_month"])
     wh.flush_manifest()
-    _STATES[(spark.sparkContext.applicationId, data_dir)] = wh
+    _STATES[(spark.sparkContext.applicationId, data_dir)] = (files, wh)
     return wh
 
 
 def loaded(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The session's loaded warehouse for ``data_dir``, built on first use."""
-    wh = _STATES.get((spark.sparkContext.applicationId, data_dir))
-    return wh if wh is not None else build_warehouse(spark, data_dir)
+    """The session's loaded warehouse for ``data_dir``, built on first use and again when an input file changes."""
+    files, wh = _STATES.get((spark.sparkContext.applicationId, data_dir), (None, None))
+    return wh if wh is not None and files == _input_files(spark, data_dir) else build_warehouse(spark, data_dir)
 
 
 def fact_rows(wh: Warehouse, exclude: str | list[str] | None = None) -> DataFrame:

@@ -31,12 +31,14 @@ MART_BUILDERS = {
 
 
 def publish_marts(wh: Warehouse) -> DataFrame:
-    """Store the four marts from the stored fact table and register them as
-    views; returns each mart's row count read from what was stored."""
+    """Store the four marts from the stored fact table and then register them as
+    views, so that a mart that fails leaves all earlier views as they were;
+    returns each mart's row count read from what was stored."""
     fact = context.fact_rows(wh)
+    stored_marts = {name: wh.save(builder(fact), f"marts/{name}") for name, builder in MART_BUILDERS.items()}
     counts = []
-    for name, builder in MART_BUILDERS.items():
-        stored = wh.publish(builder(fact), name)
+    for name, stored in stored_marts.items():
+        stored.createOrReplaceTempView(name)
         counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"),
                                                                                "row_count"))
     wh.flush_manifest()

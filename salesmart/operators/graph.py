@@ -42,7 +42,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                      max_rounds: int = 1000, rounds_per_checkpoint: int = 5,
+                      rounds_per_checkpoint: int = 5,
                       max_broadcast_nodes: int = 5_000_000) -> DataFrame:
     """Stationary vector of the damped random walk on a weighted graph.
 
@@ -83,14 +83,13 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         flow = moves.join(side, "src").groupBy("dst").agg(F.sum(F.col("_s") * F.col("p")).alias("_in"))
         return flow.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("_in")).alias("score"))
 
-    for _ in range(0, max_rounds, rounds_per_checkpoint):
+    change = None
+    while change is None or change >= tol:
         start = scores
         for _ in range(rounds_per_checkpoint):
             scores = spread(scores)
         scores = scores.checkpoint(eager=True)
         change = (scores.join(start.withColumnRenamed("score", "_old"), "node")
                   .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
-        if change is not None and change < tol:
-            break
     total = scores.agg(F.sum("score")).scalar()
     return scores.select("node", (F.col("score") / total).alias("score"))

@@ -33,7 +33,8 @@ def max_of_earlier_rows(df: DataFrame, order: str, value: str, out: str,
     if not carries:
         return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType))
     value_type = df.schema[value].dataType
-    carry = F.element_at(F.array(*[F.lit(c).cast(value_type) for c in carries]), F.col("_part") + 1)
+    # As text, because a Python datetime would pass through the machine's time zone.
+    carry = F.element_at(F.array(*[F.lit(None if c is None else str(c)).cast(value_type) for c in carries]), F.col("_part") + 1)
     inside = F.max(value).over(Window.partitionBy("_part").orderBy(order)
                                .rowsBetween(Window.unboundedPreceding, -1))
     return ranged.withColumn(out, F.greatest(carry, inside)).drop("_part")

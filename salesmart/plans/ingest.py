@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.times import CLOSE_TIME, OPEN_TIME, stamp_time
+from salesmart.functions.times import CLOSE_TIME, OPEN_TIME, stamp_literal, stamp_time
 from salesmart.operators.broadcast import rows_with_keys, small_side
 from salesmart.operators.dense_ids import dense_rank_ids
 
@@ -175,10 +175,10 @@ def generate_requests(spark, products: DataFrame, n: int, seed: int, as_of) -> D
     if k == 0:
         return draws.where(F.lit(False)).select(
             "request_id", F.lit(None).cast("string").alias("product_id"),
-            F.lit(None).cast("int").alias("quantity"), F.lit(as_of).cast("timestamp_ntz").alias("requested_at"))
+            F.lit(None).cast("int").alias("quantity"), stamp_literal(as_of).alias("requested_at"))
     pick = F.pmod(F.xxhash64(F.col("request_id"), F.lit(seed), F.lit("product")), F.lit(k)) + 1
     qty = (F.pmod(F.xxhash64(F.col("request_id"), F.lit(seed), F.lit("quantity")), F.lit(5)) + 1).cast("int")
     catalogue = small_side(indexed, known_rows=k)
     return (draws.withColumn("_index", pick).join(catalogue, "_index")
             .select("request_id", "product_id", qty.alias("quantity"),
-                    F.lit(as_of).cast("timestamp_ntz").alias("requested_at")))
+                    stamp_literal(as_of).alias("requested_at")))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.times import CLOSE_TIME, OPEN_TIME
+from salesmart.functions.times import CLOSE_TIME, OPEN_TIME, seconds_between
 from salesmart.operators.broadcast import small_side
 from salesmart.operators.prefix import max_of_earlier_rows
 
@@ -77,8 +77,7 @@ def late_rows(rows: DataFrame, table: str, id_column: str,
     """Rows stamped more than ``late_after_seconds`` before the newest earlier stamp."""
     marked = max_of_earlier_rows(rows.select("source_row", id_column, "requested_at"),
                                  "source_row", "requested_at", "high_water")
-    lateness = (F.unix_micros(F.col("high_water").cast("timestamp"))
-                - F.unix_micros(F.col("requested_at").cast("timestamp"))) / 1e6
+    lateness = seconds_between(F.col("requested_at"), F.col("high_water"))
     return (marked.withColumn("lateness_seconds", lateness)
             .where(F.col("lateness_seconds") > late_after_seconds)
             .select(F.lit(table).alias("table_name"), "source_row", F.col(id_column).alias("row_id"),

@@ -118,6 +118,9 @@ class Warehouse:
 
     def save(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table, replacing this run's earlier version."""
+        if partition_by:
+            # Rows of a partition meet in few tasks, so files are few; adaptive execution splits large partitions.
+            df = df.hint("rebalance", *(F.col(c) for c in partition_by))
         writer = df.write.mode("overwrite")
         if partition_by:
             # A full replace, not a per-partition one.
@@ -219,16 +222,14 @@ class Warehouse:
     def publish_catalog(self, database: str, tables: dict[str, str]) -> list[str]:
         """Register tables of this warehouse in the session catalog as ``database.name``.
 
-        ``tables`` maps catalog names to warehouse tables. The database is
-        dropped and recreated so a rerun starts clean. Each entry is a view
+        ``tables`` maps catalog names to warehouse tables. Each entry is a view
         over the table's folders (base rows plus committed batches), so
         dropping it never deletes data and readers see exactly what
-        ``read`` returns.
+        ``read`` returns. All views are planned before the first is replaced,
+        and views of earlier runs that are no longer wanted go last.
         """
-        self.spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-        self.spark.sql(f"CREATE DATABASE {database}")
         ids = self.committed()
-        published = []
+        views = {}
         for name, table in tables.items():
             columns = ", ".join(f"`{c}`" for c in self.read(table).columns)
             parts = []
@@ -237,10 +238,21 @@ class Warehouse:
                 if batch_ids is not None:
                     quoted = ", ".join(f"'{i}'" for i in batch_ids)
                     select += f" WHERE batch_id IN ({quoted})"
+                try:
+                    self.spark.sql(select)
+                except AnalysisException:
+                    if batch_ids is None:
+                        raise
+                    continue  # No batch has written a row yet, so the folder has no file to take a schema from.
                 parts.append(select)
-            self.spark.sql(f"CREATE VIEW {database}.{name} AS " + " UNION ALL ".join(parts))
-            published.append(f"{database}.{name}")
-        return published
+            views[name] = " UNION ALL ".join(parts)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name, query in views.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+        session_views = {row["viewName"] for row in self.spark.sql(f"SHOW VIEWS IN {database}").collect() if not row["isTemporary"]}
+        for name in session_views - set(views):
+            self.spark.sql(f"DROP VIEW {database}.{name}")
+        return [f"{database}.{name}" for name in views]
 
     def publish(self, df: DataFrame, name: str) -> DataFrame:
         """Store ``df`` and register it as a session view called ``name``."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numeric import line_revenue
 from salesmart.operators.broadcast import small_side
-from salesmart.functions.times import CLOSE_TIME, OPEN_TIME, stamp_time
+from salesmart.functions.times import CLOSE_TIME, OPEN_TIME, stamp_hour, stamp_time
 
 
 def distinct_requests(stream: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def judged_requests(stream: DataFrame, products: DataFrame, open_time: str = OPE
               .when(~F.coalesce(t.between(F.lit(open_time), F.lit(close_time)), F.lit(False)),
                     F.lit("outside_working_hours")))
     return joined.withColumn("reason", reason).withColumn(
-        "window_start", F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz"))
+        "window_start", stamp_hour(F.col("requested_at")))
 
 
 def hourly_sales(judged: DataFrame) -> DataFrame:
