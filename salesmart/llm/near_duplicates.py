@@ -130,7 +130,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     placed = classes.select("node", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     member = placed.join(shared, "bucket").checkpoint()
-    facts = classes.select("node", "n_shingles", "bits").join(member.select("node").distinct(), "node").checkpoint()
+    facts = classes.select("node", "n_shingles", "bits", "bands").join(member.select("node").distinct(), "node").checkpoint()
     weight = member.groupBy("node").agg(F.sum("members").alias("weight"))
     leader = (member.join(weight, "node").groupBy("bucket")
               .agg(F.max(F.struct("weight", -F.col("node"))).alias("top")).select("bucket", (-F.col("top.col2")).alias("leader")))
@@ -158,7 +158,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     mixed = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max_by("component", "n").alias("largest")).where("parts > 1")
     open_rows = grouped.join(mixed.select("bucket", "largest"), "bucket").join(facts, "node")
     a, b = open_rows.where("component != largest").alias("a"), open_rows.alias("b")
-    across = (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component")) & likely("a", "b"))
+    # A pair is compared in the first bucket that it shares, and once where neither is of the largest component.
+    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
+    first_shared = F.element_at(F.array_intersect("a.bands", "b.bands"), 1) == F.col("a.bucket")
+    across = (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
+                     & once & likely("a", "b") & first_shared)
               .select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst")).distinct()
               .join(candidates, ["src", "dst"], "left_anti").checkpoint())
     if not across.isEmpty():

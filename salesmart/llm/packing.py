@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from salesmart.llm.words import HashIndex, Words, word_batches
 from salesmart.session import ensure_checkpoint_dir
 
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
 PIECES_PER_GROUP = 8192
 WORDS_PER_LINE = 512
 
