@@ -170,13 +170,19 @@ def _runs(wanted: DataFrame, window: int) -> DataFrame:
                 fresh = np.zeros(len(run), bool)
                 fresh[earliest] = seen.find(run[earliest]) < 0
                 seen.add(run[fresh])
+                # Settled repeats that follow each other in a document are one.
+                follows = np.r_[False, ~fresh[1:] & ~fresh[:-1] & (row[1:] == row[:-1]) & (start[1:] == start[:-1] + windows[:-1])]
+                head = np.flatnonzero(~follows)
+                windows = np.add.reduceat(windows, head)
+                row, start, names, fresh = row[head], start[head], names[head], fresh[head]
                 sent = np.where(fresh, windows + window - 1, 0)
                 bounds = np.r_[0, np.cumsum(4 * sent)].astype(np.int32)
                 data = (hashes[_ragged(start, sent)] >> np.uint64(32)).astype("<u4")
                 valid = pa.py_buffer(np.packbits(fresh, bitorder="little").tobytes())
-                binary = pa.Array.from_buffers(pa.binary(), len(run), [valid, pa.py_buffer(bounds), pa.py_buffer(data)])
-                # Settled repeats need no shard and are spread by their text.
-                shard = np.where(fresh, names, hashes[words.rows[row]])
+                binary = pa.Array.from_buffers(pa.binary(), len(row), [valid, pa.py_buffer(bounds), pa.py_buffer(data)])
+                # They need no shard and are spread by their text's last word and length.
+                ends = words.rows[row + 1]
+                shard = np.where(fresh, names, mix(hashes[ends - 1] + (ends - words.rows[row]).astype(np.uint64) * _STEP + start.astype(np.uint64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(shard.view(np.int64)), batch.column("doc_id").take(pa.array(row + first)), pa.array(start - words.rows[row]),
                      pa.array(windows), binary],
