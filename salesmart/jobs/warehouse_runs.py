@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.jobs import context
 from salesmart.jobs.ingest import apply_incoming_lines, apply_order_requests
-from salesmart.plans import loads, marts
+from salesmart.plans import marts
 from salesmart.plans.fact import build_fact
 from salesmart.schemas import INPUT_SCHEMAS
 from salesmart.sources import text_files
@@ -87,29 +87,25 @@ def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, stages)
 
 
+# File dialect of each text export.
+TEXT_DIALECTS = {"products": text_files.PLAIN, "sales_orders": text_files.PLAIN,
+                 "sales_lines": text_files.PLAIN, "product_types": text_files.QUOTED}
+
+
 def csv_round_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four tables as text, read them back and build the fact table."""
     wh = Warehouse.fresh(spark)
-    dialects = {"products": text_files.PLAIN, "sales_orders": text_files.PLAIN,
-                "sales_lines": text_files.PLAIN, "product_types": text_files.QUOTED}
-    rules = {"products": loads.load_products_rows, "product_types": loads.load_product_types_rows,
-             "sales_orders": loads.load_sales_orders_rows, "sales_lines": loads.load_sales_lines_rows}
-    for name, dialect in dialects.items():
+    for name, dialect in TEXT_DIALECTS.items():
         path = wh.path(f"text/{name}")
         text_files.export(read_input(spark, data_dir, name, source_row=True), path, dialect)
         back = text_files.read_back(spark, path, INPUT_SCHEMAS[name], dialect)
-        wh.save(rules[name](back), context.audit_table(name), partition_by=["status"])
+        wh.save(context.LOAD_RULES[name][0](back), context.audit_table(name), partition_by=["status"])
     fact = build_fact(context.kept(wh, "sales_orders"), context.kept(wh, "sales_lines"),
                       context.kept(wh, "products"), context.kept(wh, "product_types"))
     wh.save(fact, context.FACT, partition_by=["order_year", "order_month"])
     return wh.read_base(context.FACT).select(*context.FACT_COLUMNS)
 
 
-# File dialect of each text export.
-TEXT_DIALECTS = {"products": text_files.PLAIN, "sales_orders": text_files.PLAIN,
-                 "sales_lines": text_files.PLAIN, "product_types": text_files.QUOTED}
-
-
 def build_from_text_exports(spark: SparkSession, folder: str) -> Warehouse:
     """Load the four text exports found as ``<folder>/<table>/`` (files in the
     table's dialect) and build the fact table from them.
@@ -118,11 +114,9 @@ def build_from_text_exports(spark: SparkSession, folder: str) -> Warehouse:
     with the other load rejects instead of failing the load.
     """
     wh = Warehouse.fresh(spark)
-    rules = {"products": loads.load_products_rows, "product_types": loads.load_product_types_rows,
-             "sales_orders": loads.load_sales_orders_rows, "sales_lines": loads.load_sales_lines_rows}
     for name, dialect in TEXT_DIALECTS.items():
         rows = text_files.read_tolerant(spark, f"{folder.rstrip('/')}/{name}", INPUT_SCHEMAS[name], dialect)
-        wh.save(rules[name](rows), context.audit_table(name), partition_by=["status"])
+        wh.save(context.LOAD_RULES[name][0](rows), context.audit_table(name), partition_by=["status"])
     fact = build_fact(context.kept(wh, "sales_orders"), context.kept(wh, "sales_lines"),
                       context.kept(wh, "products"), context.kept(wh, "product_types"))
     wh.save(fact, context.FACT, partition_by=["order_year", "order_month"])

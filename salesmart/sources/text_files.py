@@ -1,10 +1,9 @@
 """Text-file exports in the two dialects the restaurant's tools use.
 
-* plain: header line, comma separators, LF line ends, an empty field for
-  NULL, and no quoting of ordinary values (products, order headers, order
-  lines). A value that cannot stand bare in such a file, such as a time typed
-  with a trailing carriage return, is the one thing written in double quotes,
-  so it reads back unchanged instead of ending the line early;
+* plain: header line, comma separators, LF line ends, no quoting, and an empty
+  field for NULL or empty text (products, order headers, order lines). Every
+  value stands bare, a trailing carriage return included; a value with a comma
+  or line feed has no place in such a file and fails the export;
 * quoted: header line, every field double-quoted, Windows-1252 and CRLF line
   ends (product types). Spark's codecs cover ISO-8859-1, which differs from
   Windows-1252 only in the bytes 0x80-0x9F (curly quotes, dashes, euro sign);
@@ -12,17 +11,20 @@
   reading.
 
 Rows are exported in file order (a range-partitioned sort on the position),
-so that reading the part files back in path order gives the original order.
-On reading, a row's position is the triple (file path, split start, place in
+so that reading the part files back in their order gives the original order.
+On reading, a row's position is the triple (file, split start, place in
 the split), which orders rows exactly as they lie in the files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from salesmart.operators.positions import file_order_column
+
+
 def _windows_1252_high_range() -> tuple[str, str]:
     """The characters Windows-1252 puts on the bytes 0x80-0x9F, paired with the
     ISO-8859-1 characters of the same bytes (undefined bytes are left alone)."""
@@ -49,7 +51,7 @@ def from_windows_1252_bytes(col):
     return F.translate(col, LATIN1_C1, WINDOWS_1252_C1)
 
 
-PLAIN = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "",
+PLAIN = {"header": "true", "sep": ",", "quote": "", "lineSep": "\n", "nullValue": "",
          "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 QUOTED = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "quoteAll": "true", "lineSep": "\r\n",
           "encoding": "ISO-8859-1", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -59,11 +61,26 @@ def _text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
 
 
+def _bare_line(columns: list[str]) -> Column:
+    """A row of the plain dialect, after the header line if it is the first of its file."""
+    def bare(name: str) -> Column:
+        text = F.col(name).cast("string")
+        unfit = F.raise_error(F.concat(F.lit(f"{name} holds a comma or line feed: "), text))
+        return F.when(text.rlike("[,\n]"), unfit).otherwise(F.coalesce(text, F.lit("")))
+
+    # Each task writes one file; the low 33 bits of the id count its rows.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    return F.concat(F.when(first, F.lit(",".join(columns) + "\n")).otherwise(F.lit("")),
+                    F.concat_ws(",", *(bare(c) for c in columns)))
+
+
 def export(df: DataFrame, path: str, dialect: dict[str, str], order: str = "source_row") -> None:
     """Write ``df`` (without ``order``) as text in ``dialect``, rows in ``order``."""
     ordered = df.orderBy(order).drop(order)
-    if dialect is QUOTED:
-        ordered = ordered.withColumns({c: to_windows_1252_bytes(F.col(c)) for c in _text_columns(ordered)})
+    if dialect is PLAIN:
+        ordered.select(_bare_line(ordered.columns).alias("value")).write.mode("overwrite").text(path, lineSep="\n")
+        return
+    ordered = ordered.withColumns({c: to_windows_1252_bytes(F.col(c)) for c in _text_columns(ordered)})
     ordered.write.mode("overwrite").options(**dialect).csv(path)
 
 
@@ -73,8 +90,8 @@ def read_back(spark: SparkSession, path: str, schema: StructType, dialect: dict[
 
     ``position`` is a struct that sorts in file order.
     """
-    # The plain dialect ends lines with LF only, so a CR inside a quoted value
-    # is not mistaken for a line end.
+    # The plain dialect ends lines with LF only, so a CR at the end of a value
+    # is not mistaken for a part of the line end.
     options = {k: v for k, v in dialect.items() if k != "quoteAll" and not (k == "lineSep" and dialect is QUOTED)}
     # Quoted values may hold line breaks; the files are still split by lines
     # for the plain dialect, whose tables grow with the business.
@@ -83,7 +100,7 @@ def read_back(spark: SparkSession, path: str, schema: StructType, dialect: dict[
     if dialect is QUOTED:
         df = df.withColumns({c: from_windows_1252_bytes(F.col(c)) for c in _text_columns(df)})
     return df.select(*schema.names, F.struct(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        file_order_column(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place")).alias(position))
 
 
@@ -109,5 +126,5 @@ def read_tolerant(spark: SparkSession, path: str, schema: StructType, dialect: d
         df = df.withColumns({c: from_windows_1252_bytes(F.col(c)) for c in schema.names
                              if schema[c].dataType.typeName() == "string"})
     return df.select(*wide.names, F.struct(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        file_order_column(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place")).alias(position))

@@ -3,8 +3,11 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from salesmart.operators.positions import file_order, file_order_column
 from salesmart.plans.loads import load_product_types_rows, load_products_rows
-from salesmart.schemas import PRODUCT_TYPES, PRODUCTS
+from salesmart.schemas import PRODUCT_TYPES, PRODUCTS, SALES_ORDERS
 from salesmart.sources import text_files
 
 
@@ -66,3 +69,23 @@ def test_warehouse_from_text_exports_equals_parquet_build(spark):
     expected = loads.build_sales_fact(spark, parquet_dir)
     got = context.fact_rows(wh)
     assert_same_rows(got.collect(), expected.collect(), got.columns)
+
+
+def test_plain_export_writes_bare_values(spark):
+    # Made-up times: one typed with a carriage return, one empty, one missing.
+    df = spark.createDataFrame([(1, 7, None, "9:5:7\r"), (2, 8, None, ""), (3, 9, None, None)],
+                               "source_row long, order_id long, order_date date, order_time string")
+    folder = tempfile.mkdtemp(prefix="salesmart-text-") + "/orders"
+    text_files.export(df.repartition(3), folder, text_files.PLAIN)
+    files = [open(os.path.join(folder, f), "rb").read() for f in sorted(os.listdir(folder)) if f.startswith("part-")]
+    assert all(f.startswith(b"order_id,order_date,order_time\n") for f in files if f)
+    assert b"".join(files).replace(b"order_id,order_date,order_time\n", b"") == b"7,,9:5:7\r\n8,,\n9,,\n"
+    back = text_files.read_back(spark, folder, SALES_ORDERS, text_files.PLAIN).orderBy("source_row").collect()
+    assert [(r["order_id"], r["order_time"]) for r in back] == [(7, "9:5:7\r"), (8, None), (9, None)]
+
+
+def test_part_numbers_order_files(spark):
+    paths = ["/x/part-100000-a.csv", "/x/part-99999-b.csv", "/x/part-00001-c.csv", "/w/other.csv"]
+    by_name = spark.createDataFrame([(p,) for p in paths], "path string").orderBy(file_order_column(F.col("path")))
+    expected = ["/w/other.csv", "/x/part-00001-c.csv", "/x/part-99999-b.csv", "/x/part-100000-a.csv"]
+    assert [r["path"] for r in by_name.collect()] == sorted(paths, key=file_order) == expected
