@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.graph import connected_components, weighted_pagerank
+from salesmart.session import ensure_checkpoint_dir
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.2
@@ -56,16 +57,16 @@ def product_pair_affinity(fact: DataFrame) -> DataFrame:
                     (together * total / (F.col("_oa") * F.col("_ob"))).alias("lift")))
 
 
-def _fpgrowth(fact: DataFrame, min_support: float, min_confidence: float):
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets(fact))
-    return model
+def _fpgrowth(found: DataFrame, min_support: float, min_confidence: float):
+    return FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(found)
 
 
 def frequent_itemsets(fact: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every set of types held by at least ``min_support`` of the baskets
     (parallel FP-growth)."""
-    model = _fpgrowth(fact, min_support, 1.0)
-    n = baskets(fact).agg(F.count(F.lit(1))).scalar()
+    ensure_checkpoint_dir(fact.sparkSession)
+    found = baskets(fact).select("items").checkpoint()
+    model, n = _fpgrowth(found, min_support, 1.0), F.lit(found.count())
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"), F.size("items").alias("item_count"),
         F.col("freq").alias("orders"), (F.col("freq") / n).alias("support"))
@@ -74,7 +75,7 @@ def frequent_itemsets(fact: DataFrame, min_support: float = MIN_SUPPORT) -> Data
 def association_rules(fact: DataFrame, min_support: float = MIN_SUPPORT,
                       min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules A -> c from the frequent sets, with support, confidence and lift."""
-    rules = _fpgrowth(fact, min_support, min_confidence).associationRules
+    rules = _fpgrowth(baskets(fact), min_support, min_confidence).associationRules
     return rules.select(F.array_sort("antecedent").alias("antecedent"),
                         F.element_at("consequent", 1).alias("consequent"),
                         "support", "confidence", "lift")

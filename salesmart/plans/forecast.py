@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import day_of_week
 from salesmart.functions.times import hour_of
+from salesmart.session import ensure_checkpoint_dir
 
 PROFILE_WEEKS = 8
 SHRINK_DAYS = 14.0
@@ -60,11 +61,17 @@ def _calendar(series: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return series.select("*", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
 
 
+def _stored(daily: DataFrame) -> DataFrame:
+    """The small daily table, computed once for all that is derived from it."""
+    ensure_checkpoint_dir(daily.sparkSession)
+    return daily.checkpoint()
+
+
 def demand_forecast(fact: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Daily units per type for the days [start, end], from days before ``start``."""
     rows = fact.where(F.col("order_date").isNotNull() & F.col("type_id").isNotNull())
-    daily = rows.groupBy("type_id", F.col("order_date").alias("day")).agg(
-        F.coalesce(F.sum("quantity"), F.lit(0)).alias("volume"))
+    daily = _stored(rows.groupBy("type_id", F.col("order_date").alias("day")).agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("volume")))
     training = daily.where(F.col("day") < F.lit(start))
     totals = training.groupBy("day").agg(F.sum("volume").alias("volume"))
     scale = seasonal_scale(totals, start, end)
@@ -80,12 +87,17 @@ def demand_forecast(fact: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
         F.coalesce("volume", F.lit(0)).cast("long").alias("actual_quantity"))
 
 
-def hourly_load_forecast(fact: DataFrame, start: dt.date, weeks_ahead: int = 4) -> DataFrame:
-    """Expected lines per day and hour for ``weeks_ahead`` weeks from ``start``."""
-    end = start + dt.timedelta(weeks=weeks_ahead) - dt.timedelta(days=1)
+def hourly_volumes(fact: DataFrame) -> DataFrame:
+    """Lines per hour of day and date, stored once."""
     rows = fact.where(F.col("order_date").isNotNull() & F.col("order_time").isNotNull())
-    daily = rows.groupBy(hour_of(F.col("order_time")).alias("order_hour"), F.col("order_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("volume")).where(F.col("day") < F.lit(start))
+    return _stored(rows.groupBy(hour_of(F.col("order_time")).alias("order_hour"), F.col("order_date").alias("day"))
+                   .agg(F.count(F.lit(1)).alias("volume")))
+
+
+def hourly_load_forecast(volumes: DataFrame, start: dt.date, weeks_ahead: int = 4) -> DataFrame:
+    """Expected lines per day and hour for ``weeks_ahead`` weeks from ``start``, from earlier ``hourly_volumes``."""
+    end = start + dt.timedelta(weeks=weeks_ahead) - dt.timedelta(days=1)
+    daily = volumes.where(F.col("day") < F.lit(start))
     totals = daily.groupBy("day").agg(F.sum("volume").alias("volume"))
     scale = seasonal_scale(totals, start, end)
     profile = weekday_profile(daily, ["order_hour"], start)
@@ -95,3 +107,27 @@ def hourly_load_forecast(fact: DataFrame, start: dt.date, weeks_ahead: int = 4)
     return joined.select(F.col("day").alias("forecast_date"), F.col("weekday").alias("day_of_week"), "order_hour",
                          expected.alias("expected_lines"), F.coalesce("profile", F.lit(0.0)).alias("recent_mean"),
                          scale.alias("seasonal_scale"))
+
+
+def hourly_load_backtest(volumes: DataFrame, last: dt.date, weeks: int = 4) -> DataFrame:
+    """The load forecast for the ``weeks`` weeks that end on ``last``, beside what happened.
+
+    One row per day and hour of day. The forecast sees only earlier days; the
+    baseline is the plain mean of the same weekday and hour that it starts from.
+    """
+    start = last - dt.timedelta(days=7 * weeks - 1)
+    grid = (_calendar(volumes.sparkSession.range(1), start, last)
+            .select("day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("order_hour")))
+    predicted = hourly_load_forecast(volumes, start, weeks).select(
+        F.col("forecast_date").alias("day"), "order_hour", "expected_lines", "recent_mean")
+    return grid.join(predicted, ["day", "order_hour"], "left").join(volumes, ["day", "order_hour"], "left").select(
+        F.col("day").alias("order_date"), "order_hour", F.coalesce("volume", F.lit(0)).cast("long").alias("actual_lines"),
+        F.coalesce("expected_lines", F.lit(0.0)).alias("predicted_lines"),
+        F.coalesce("recent_mean", F.lit(0.0)).alias("baseline_lines"))
+
+
+def backtest_errors(backtest: DataFrame) -> DataFrame:
+    """Total absolute error of forecast and baseline, and their ratio."""
+    errors = backtest.agg(*(F.sum(F.abs(F.col(f"{name}_lines") - F.col("actual_lines"))).alias(f"{name}_error")
+                            for name in ("predicted", "baseline")))
+    return errors.withColumn("ratio", F.try_divide("predicted_error", "baseline_error"))

@@ -56,14 +56,15 @@ def referential_integrity_report(orders: DataFrame, lines: DataFrame, products:
 def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     """Keys occurring in two or more rows, with whether all copies agree.
 
-    Rows are first grouped on every column (NULLs equal), then per key: the
-    copies are identical exactly when one distinct row remains.
+    The copies are identical (NULLs equal) exactly when the smallest whole row
+    is also the largest, so one grouping, combined before its shuffle, does.
     """
-    variants = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = variants.groupBy(key).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
+    row = F.struct(*df.columns)
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("copies"), F.min(row).alias("_least"), F.max(row).alias("_most"))
     return per_key.where(F.col("copies") >= 2).select(
         F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"),
-        F.col("copies").cast("long").alias("copies"), (F.col("_variants") == 1).alias("identical"))
+        "copies", F.col("_least").eqNullSafe(F.col("_most")).alias("identical"))
 
 
 def next_free_ids(orders: DataFrame, lines: DataFrame) -> DataFrame:

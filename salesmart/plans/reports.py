@@ -144,7 +144,7 @@ def average_order_value_by_month(baskets: DataFrame) -> DataFrame:
 
 def order_size_distribution(baskets: DataFrame) -> DataFrame:
     sizes = baskets.groupBy("lines").agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"))
-    total = baskets.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("orders").over(Window.partitionBy())  # One row per basket size.
     return sizes.select("lines", "orders", pct_half_up(F.col("orders"), total).alias("pct_orders"), "units")
 
 

@@ -47,7 +47,7 @@ def test_demand_forecast_beats_weekday_baseline(spark, sf001, fact):
 def test_hourly_load_forecast_on_held_out_weeks(fact):
     last = fact.agg(F.max("order_date")).first()[0]
     start = last - dt.timedelta(days=27)
-    got = forecast.hourly_load_forecast(fact, start).collect()
+    got = forecast.hourly_load_forecast(forecast.hourly_volumes(fact), start).collect()
     daily = (fact.where("order_date IS NOT NULL AND order_time IS NOT NULL")
              .groupBy(hour_of(F.col("order_time")).alias("order_hour"), F.col("order_date").alias("day"))
              .agg(F.count(F.lit(1)).alias("volume")).collect())
@@ -60,6 +60,20 @@ def test_hourly_load_forecast_on_held_out_weeks(fact):
     assert {r["forecast_date"] for r in got} == {start + dt.timedelta(days=i) for i in range(28)}
 
 
+def test_backtest_covers_each_hour_and_sees_only_earlier_days(spark, sf001, fact):
+    got = forecast_jobs.hourly_load_forecast_accuracy(spark, sf001)
+    rows = {(r["order_date"], r["order_hour"]): r for r in got.collect()}
+    last = max(day for day, _ in rows)
+    assert len(rows) == got.count() == 28 * 24
+    in_window = fact.where(F.col("order_time").isNotNull() & (F.col("order_date") > last - dt.timedelta(days=28)))
+    assert sum(r["actual_lines"] for r in rows.values()) == in_window.count()
+    assert forecast.backtest_errors(got).first()["ratio"] <= 1.05
+    # Only half of the window's lines, on the same dates: predictions stay.
+    thinned = fact.where((F.col("order_date") <= last - dt.timedelta(days=28)) | (F.col("line_id") % 2 == 0))
+    for r in forecast.hourly_load_backtest(forecast.hourly_volumes(thinned), last).collect():
+        assert r["predicted_lines"] == pytest.approx(rows[r["order_date"], r["order_hour"]]["predicted_lines"])
+
+
 def test_segments_assign_each_order_to_its_nearest_centre(fact):
     vectors, features, model = clusters.fit_segments(fact)
     centres = np.array(model.clusterCenters())
@@ -79,7 +93,7 @@ def test_segment_profile_matches_per_order_rows(fact):
     from salesmart.plans import reports
     segments = clusters.basket_clusters(fact)
     stats = reports.order_basket_stats(fact)
-    profile = {r["cluster"]: r for r in clusters.basket_segment_profile(segments, stats).collect()}
+    profile = {r["cluster"]: r for r in clusters.basket_segment_profile(fact).collect()}
     per_order = {r["order_id"]: r for r in stats.collect()}
     groups = {}
     for r in segments.collect():
