@@ -14,10 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.times import stamp_literal
 from salesmart.jobs import context
+from salesmart.operators.broadcast import rows_with_keys
 from salesmart.plans import ingest
 from salesmart.plans.fact import build_fact
 from salesmart.plans.loads import LINE_COLUMNS, ORDER_COLUMNS
+from salesmart.session import ensure_checkpoint_dir
 from salesmart.sources.tables import read_input
 from salesmart.sources.warehouse import Warehouse
 
@@ -73,6 +76,33 @@ def apply_order_requests(wh: Warehouse, requests: DataFrame, batch_id: str,
     return staged.select(*REQUEST_COLUMNS)
 
 
+def add_orders(wh: Warehouse, requests: DataFrame, batch_id: str, strict: bool = False) -> DataFrame:
+    """Add a batch of order requests to a lasting warehouse; returns the batch's verdicts.
+
+    Ids count on from all that earlier runs stored. A batch id that is already
+    committed adds nothing and returns its stored verdicts, and requests that
+    an earlier batch took or rejected are left out. Requests without a stamp get the
+    current date and time. With ``strict``, one bad request raises a ``ValueError``
+    before anything is written.
+    """
+    if batch_id in wh.committed():
+        return wh.read_batches("order_request_verdicts", [batch_id]).select(*REQUEST_COLUMNS)
+    ensure_checkpoint_dir(wh.spark)
+    pending = requests.select("request_id", "product_id", "quantity", F.coalesce(
+        "requested_at", F.localtimestamp()).alias("requested_at")).checkpoint()
+    earlier = wh.read_batches("order_request_verdicts", wh.committed("ingest_order_requests"))
+    if earlier is not None:
+        pending = pending.join(rows_with_keys(earlier.select("request_id"), pending, "request_id"), "request_id",
+                               "left_anti")
+    if strict:
+        judged = ingest.judge_order_requests(pending, context.kept(wh, "sales_orders"), context.kept(wh, "sales_lines"),
+                                             context.kept(wh, "products"))
+        bad = judged.where(F.col("status") == ingest.REJECTED).select("request_id", "reason").first()
+        if bad:
+            raise ValueError(f"request {bad['request_id']} is refused: {bad['reason']}; nothing was written")
+    return apply_order_requests(wh, pending, batch_id)
+
+
 def merge_new_headers(wh: Warehouse, rows: DataFrame, batch_id: str) -> DataFrame:
     """Insert-only merge of headers for orders the incoming rows name but the
     orders table lacks; existing headers are untouched."""
@@ -115,6 +145,25 @@ def ingest_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_order_requests(wh, read_input(spark, data_dir, "order_requests"), "requests-order_requests")
 
 
+MID_MONTH = dt.datetime(2024, 1, 16)
+
+
+def add_orders_to_warehouse(spark: SparkSession, data_dir: str, cut: dt.datetime = MID_MONTH) -> DataFrame:
+    """Requests stamped before ``cut`` and the rest, added for good by two runs
+    that each open the stored warehouse anew; returns both batches' verdicts."""
+    loaded = context.loaded(spark, data_dir)
+    root = loaded.overlay().root
+    requests = read_input(spark, data_dir, "order_requests")
+    early = F.coalesce(F.col("requested_at") < stamp_literal(cut), F.lit(False))
+    runs = []
+    for number, rows in enumerate((requests.where(early), requests.where(~early)), 1):
+        wh = Warehouse.open(spark, root, base=Warehouse.open(spark, loaded.root))
+        runs.append(add_orders(wh, rows, f"orders-{number}").select(
+            F.lit(number).alias("batch"), "request_id", "order_id", "line_id", "product_id", "quantity",
+            "order_date", "order_time", "status", "reason"))
+    return runs[0].unionByName(runs[1])
+
+
 DEFAULT_AS_OF = dt.datetime(2024, 2, 1, 12, 0, 0)
 
 

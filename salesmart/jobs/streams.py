@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.jobs import context
 from salesmart.sources.warehouse import Warehouse
@@ -14,11 +15,25 @@ from salesmart.streaming.ingest import BusiestTimesStream, LineStreamIngest, Req
 from salesmart.streaming.sources import stream_table
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process everything available now, with state such as all request ids seen on disk, not in executor memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    query.awaitTermination()
+
+
 def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now through ``handler`` and stop."""
-    query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(handler).outputMode(output_mode)
+         .option("checkpointLocation", checkpoint))
 
 
 def ingest_lines_stream(wh: Warehouse, data_dir: str, handler: LineStreamIngest | None = None,
@@ -56,9 +71,8 @@ def dedup_requests_stream(wh: Warehouse, data_dir: str, max_files_per_trigger: i
     """First copy of every request id, appended once to a Parquet table."""
     out = wh.path("deduplicated_requests")
     stream = monitors.distinct_requests(stream_table(wh.spark, data_dir, "order_requests", max_files_per_trigger))
-    query = (stream.writeStream.format("parquet").outputMode("append").option("path", out)
-             .option("checkpointLocation", wh.path("_checkpoints/dedup")).trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(wh.spark, stream.writeStream.format("parquet").outputMode("append").option("path", out)
+         .option("checkpointLocation", wh.path("_checkpoints/dedup")))
     return wh.spark.read.schema(stream.schema).parquet(out)
 
 

@@ -94,21 +94,21 @@ def judge_incoming_lines(rows: DataFrame, orders: DataFrame, lines: DataFrame, p
     ``history`` holds the verdicts of rows that arrived before this batch
     (``source_row``, ``line_id``, ``order_id``, ``requested_at``, ``reason``);
     they count as earlier rows for line-id reuse and first arrivals.
+
+    Rows are matched to free line ids by their position, and rows without an
+    order id stay out of the joins, so neither NULL ids nor one much-used line
+    id gather in a task.
     """
-    stored = rows_with_keys(lines.select("line_id"), rows, "line_id").select("line_id", F.lit(True).alias("_stored"))
+    stored = rows_with_keys(lines.select("line_id"), rows, "line_id")
     uses = rows.select("line_id", "source_row")
     if history is not None:
         uses = uses.unionByName(history.select("line_id", "source_row"))
-    first_use = (uses.where(F.col("line_id").isNotNull()).groupBy("line_id")
-                 .agg(F.min("source_row").alias("_first_use")))
-    checked = (rows.join(_known_products(products), "product_id", "left")
-               .join(stored, "line_id", "left")
-               .join(first_use, "line_id", "left"))
-    invalid_id = (F.col("line_id").isNull() | F.coalesce(F.col("_stored"), F.lit(False))
-                  | (F.col("source_row") != F.col("_first_use")))
-    early = (F.when(F.col("order_id").isNull(), F.lit("null_order_id"))
-             .when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit("unknown_product"))
-             .when(invalid_id, F.lit("invalid_line_id")))
+    free = (uses.where(F.col("line_id").isNotNull()).groupBy("line_id").agg(F.min("source_row").alias("source_row"))
+            .join(stored, "line_id", "left_anti").select("source_row", F.lit(True).alias("_free_id")))
+    checked = (rows.where(F.col("order_id").isNotNull()).join(_known_products(products), "product_id", "left")
+               .join(free, "source_row", "left"))
+    early = (F.when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit("unknown_product"))
+             .when(~F.coalesce(F.col("_free_id"), F.lit(False)), F.lit("invalid_line_id")))
     checked = checked.withColumn("_early", early)
     passing = checked.where(F.col("_early").isNull()).select("order_id", "requested_at", "source_row")
     if history is not None:
@@ -124,11 +124,16 @@ def judge_incoming_lines(rows: DataFrame, orders: DataFrame, lines: DataFrame, p
                                                 F.lit("outside_working_hours")))
     judged = judged.withColumn("reason", reason)
     accepted = F.col("reason").isNull()
+    without_order = rows.where(F.col("order_id").isNull()).select(
+        "source_row", "line_id", "order_id", F.lit(None).cast("date").alias("order_date"),
+        F.lit(None).cast("string").alias("order_time"), F.lit(REJECTED).alias("status"),
+        F.lit("null_order_id").alias("reason"), F.lit(False).alias("new_header"),
+        "product_id", "quantity", "requested_at")
     return judged.select(
         "source_row", "line_id", "order_id", "order_date", "order_time",
         F.when(accepted, ACCEPTED).otherwise(REJECTED).alias("status"), "reason",
         (accepted & ~has_header & (F.col("source_row") == F.col("_first_row"))).alias("new_header"),
-        "product_id", "quantity", "requested_at")
+        "product_id", "quantity", "requested_at").unionByName(without_order)
 
 
 def request_id_base(orders: DataFrame, lines: DataFrame) -> tuple:

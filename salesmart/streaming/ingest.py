@@ -83,8 +83,8 @@ class BusiestTimesStream(LineStreamIngest):
     at the start and one per micro-batch. A micro-batch adds its accepted
     lines to their cell, and an order to its cell's distinct orders when the
     order had no fact row before (an order's date and time, hence its cell,
-    never change). The prior-fact check reads only the months the batch
-    touches, through partition pruning of the fact table.
+    never change). The prior-fact check reads only the batch's orders, in the
+    months it touches, through partition pruning of the fact table.
     """
 
     MART = "busiest_times_deltas"
@@ -113,7 +113,7 @@ class BusiestTimesStream(LineStreamIngest):
         month_filter = F.lit(False)
         for year, month in months:
             month_filter = month_filter | (F.col("order_year").eqNullSafe(year) & F.col("order_month").eqNullSafe(month))
-        prior_orders = prior.where(month_filter).select("order_id").distinct()
+        prior_orders = rows_with_keys(prior.where(month_filter).select("order_id"), new_rows, "order_id")
         fresh = new_rows.select("day_of_week", "order_hour", "order_id").distinct().join(
             prior_orders, "order_id", "left_anti")
         lines = new_rows.groupBy("day_of_week", "order_hour").agg(F.count(F.lit(1)).alias("order_count"))

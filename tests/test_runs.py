@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.jobs import context, ingest, loads, warehouse_runs
 from salesmart.plans import marts
 from salesmart.plans.ingest import generate_requests
+from salesmart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 
 
@@ -67,5 +69,55 @@ def test_nightly_run_counts_and_rerun(spark, sf001):
 
 
 def test_nightly_requests_number_after_new_headers(spark, sf001):
-    wh_rows = warehouse_runs.nightly_warehouse_run(spark, sf001)
-    assert wh_rows.where(F.col("stage") == "ingest_order_requests").count() == 1
+    warehouse_runs.nightly_warehouse_run(spark, sf001)
+    kept = context.kept(context.loaded(spark, sf001), "sales_orders")
+    lines = ingest.ingest_incoming_lines(spark, sf001)
+    created = lines.where("new_header").agg(F.max("order_id")).first()[0]
+    numbers = ingest.ingest_order_requests(spark, sf001).where("status = 'accepted'").agg(
+        F.min("order_id"), F.max("order_id")).first()
+    top = max(created, kept.agg(F.max("order_id")).first()[0])
+    shift = top - kept.agg(F.max("order_id")).first()[0]
+    fact = spark.table("salesmart.sales_fact").where(F.col("order_id") > top)
+    assert tuple(fact.agg(F.min("order_id"), F.max("order_id")).first()) == tuple(n + shift for n in numbers)
+
+
+def test_added_orders_last_and_follow_each_other(spark, sf001):
+    loaded = context.loaded(spark, sf001)
+    root = loaded.overlay().root
+    # Made-up requests: two good ones, then an unknown product, then one without a stamp.
+    menu = [r[0] for r in context.kept(loaded, "products").select("product_id").limit(2).collect()]
+    noon = dt.datetime(2024, 1, 5, 12)
+
+    def requests(*rows):
+        return spark.createDataFrame(rows, "request_id long, product_id string, quantity int, requested_at timestamp_ntz")
+
+    def reopened():
+        return Warehouse.open(spark, root, base=Warehouse.open(spark, loaded.root))
+
+    first = ingest.add_orders(reopened(), requests((1, menu[0], 2, noon), (2, menu[1], 1, noon)), "a").collect()
+    with pytest.raises(ValueError, match="unknown_product"):
+        ingest.add_orders(reopened(), requests((3, menu[0], 1, noon), (4, "no such", 1, noon)), "b", strict=True)
+    assert reopened().committed() == ["a"]
+    second = ingest.add_orders(reopened(), requests((1, menu[0], 2, noon), (3, menu[0], 1, noon), (4, "no such", 1, noon),
+                                                    (5, menu[0], 1, None)), "b").collect()
+    again = ingest.add_orders(reopened(), requests((9, menu[0], 1, noon)), "b").collect()
+    assert sorted(again) == sorted(second)
+    assert {r["request_id"]: r["reason"] for r in second if r["request_id"] < 5} == {3: None, 4: "unknown_product"}
+    assert all(r["order_date"] and r["order_time"] for r in second)
+    accepted = [r for r in first + second if r["status"] == "accepted"]
+    assert len({r["order_id"] for r in accepted}) == len({r["line_id"] for r in accepted}) == len(accepted)
+    wh = reopened()
+    for name in ("sales_orders", "sales_lines"):
+        assert context.kept(wh, name).count() == context.kept(loaded, name).count() + len(accepted)
+    assert context.fact_rows(wh).count() == context.fact_rows(loaded).count() + len(accepted)
+
+
+def test_monthly_requests_in_two_batches(spark, sf001):
+    rows = ingest.add_orders_to_warehouse(spark, sf001)
+    once = ingest.ingest_order_requests(spark, sf001)
+    assert rows.count() == once.count()
+    assert rows.join(once, ["request_id", "status"]).count() == once.count()
+    taken = rows.where("status = 'accepted'")
+    assert taken.select("order_id").distinct().count() == taken.select("line_id").distinct().count() == taken.count()
+    assert rows.where("batch = 2").agg(F.min("order_id")).first()[0] == \
+        taken.where("batch = 1").agg(F.max("order_id")).first()[0] + 1
