@@ -1,7 +1,7 @@
 """Near duplicates among whole texts by b-bit MinHash, confirmed on full shingle sets.
 
 Texts with the same set of word shingles form one class and are compared once. Each class has 1024 minima; runs of
-the first 256 are the bands that bring candidates together, and the two low bits of each are kept, packed, to estimate
+the first 256 are the bands that bring candidates together, and two mixed bits of each are kept, packed, to estimate
 similarities by counting equal bits, corrected for bits that agree by chance. In every bucket of a band only one
 leader is compared with the rest: the class that shares most buckets, which in a group of edited copies is the
 text they stem from. Only where a bucket still holds several components are their members compared with each other.
@@ -64,7 +64,7 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(documents: DataFrame, width: int, rows_per_band: int) -> DataFrame:
-    """`doc_id`, `n_shingles`, `set_key`, `bits` (packed low bits) and `bands` (one hash each) of every document."""
+    """`doc_id`, `n_shingles`, `set_key`, `bits` (two mixed bits of each minimum, packed) and `bands` (one hash each) of every document."""
     bands = BANDED // rows_per_band
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +75,8 @@ def signatures(documents: DataFrame, width: int, rows_per_band: int) -> DataFram
                     sizes[n], keys[n] = len(shingles), mix(shingles ^ _PLACES[0]).sum()
                     best.append(minima(shingles))
                 values = np.array(best)
-                low = (values & np.uint32(3)).astype(np.uint8).reshape(len(best), MINIMA // 4, 4)
+                # Low bits of unmixed minima agree under every permutation at once if those of the shingles do.
+                low = (mix(values.astype(np.uint64)) & np.uint64(3)).astype(np.uint8).reshape(len(best), MINIMA // 4, 4)
                 packed = (low << np.array([0, 2, 4, 6], np.uint8)).sum(axis=2, dtype=np.uint8).view(np.int64)
                 banded = values[:, : bands * rows_per_band].reshape(len(best), bands, rows_per_band).astype(np.uint64)
                 hashed = mix((banded * _PLACES[:rows_per_band]).sum(axis=2) + np.arange(bands, dtype=np.uint64) * _PLACES[63])
@@ -138,7 +139,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
              .select(F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst")).distinct())
 
     chance = 0.25 + 0.75 * percent / 100
-    least = percent / 100 - 4 * (chance * (1 - chance) / MINIMA) ** 0.5 / 0.75
+    least = percent / 100 - 5 * (chance * (1 - chance) / MINIMA) ** 0.5 / 0.75
 
     def likely(a: str, b: str) -> Column:
         sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]

@@ -130,6 +130,19 @@ def test_near_duplicates_against_all_pairs(spark, docs, none, texts):
     assert near_duplicate_groups(none).count() == 0
 
 
+@pytest.mark.parametrize(("percent", "words"), [(80, 9), (85, 11)])
+def test_near_duplicates_among_short_texts_at_the_threshold(spark, percent, words):
+    texts = {}
+    for n in range(0, 1000, 2):
+        texts[n] = prose(1000 + n, words)
+        texts[n + 1] = texts[n].rsplit(" ", 1)[0]  # One shingle less: 4 of 5 are shared, or 6 of 7.
+    sets = {i: {tuple(t.split()[n : n + 5]) for n in range(len(t.split()) - 4)} for i, t in texts.items()}
+    linked = {(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+    assert linked == {(n, n + 1) for n in range(0, 1000, 2)}
+    rows = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), percent=percent).collect()
+    assert {(r.component_id, r.doc_id) for r in rows if not r.kept} == linked
+
+
 def test_quality_rules(spark, docs, none):
     rows = {r.doc_id: r for r in judge_quality(docs).collect()}
     assert not rows[1].kept and not rows[5].kept and rows[6].kept and rows[8].kept
