@@ -116,6 +116,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int) ->
         compare, f"src {kind}, dst {kind}")
 
 
+def _largest_of_mixed(parts: DataFrame) -> DataFrame:
+    """The `largest` component of each bucket with several, by `n`; of equally large ones that with the greatest id.
+
+    Both sides of a join compute this, so it must not depend on the order of rows.
+    """
+    return (parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
+            .where("parts > 1").select("bucket", F.col("top.component").alias("largest")))
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `kept` of every document with a `doc_id` and a `text`.
 
@@ -156,8 +165,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     # Buckets that still hold several components: all but the largest are compared with everything in the bucket.
     grouped = member.select("bucket", "node").join(groups, "node")
     parts = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max_by("component", "n").alias("largest")).where("parts > 1")
-    open_rows = grouped.join(mixed.select("bucket", "largest"), "bucket").join(facts, "node")
+    open_rows = grouped.join(_largest_of_mixed(parts), "bucket").join(facts, "node")
     a, b = open_rows.where("component != largest").alias("a"), open_rows.alias("b")
     # A pair is compared in the first bucket that it shares, and once where neither is of the largest component.
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from salesmart.llm import language, nearest, packing, token_counts, warc
 from salesmart.llm.mixing import mixed_documents, source_targets, words_taken
-from salesmart.llm.near_duplicates import near_duplicate_groups
+from salesmart.llm.near_duplicates import _largest_of_mixed, near_duplicate_groups
 from salesmart.llm.quality import LineLimits, judge_quality
 from salesmart.llm.repeated_passages import SuffixAutomaton, remove_repeated_passages
 from salesmart.llm.url_rules import judge_urls
@@ -143,6 +143,13 @@ def test_near_duplicates_among_short_texts_at_the_threshold(spark, percent, word
     assert {(r.component_id, r.doc_id) for r in rows if not r.kept} == linked
 
 
+def test_largest_component_does_not_depend_on_row_order(spark):
+    parts = [(1, 10, 2), (1, 11, 2), (1, 12, 1), (2, 13, 5)]
+    for rows in (parts, parts[::-1]):
+        table = spark.createDataFrame(rows, "bucket long, component long, n long").coalesce(1)
+        assert [tuple(r) for r in _largest_of_mixed(table).collect()] == [(1, 11)]
+
+
 def test_quality_rules(spark, docs, none):
     rows = {r.doc_id: r for r in judge_quality(docs).collect()}
     assert not rows[1].kept and not rows[5].kept and rows[6].kept and rows[8].kept
