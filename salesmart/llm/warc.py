@@ -23,7 +23,7 @@ from salesmart.session import ensure_checkpoint_dir
 
 MAGIC = b"WARC/1.1\r\n"
 RANGE_BYTES = 8 << 20
-HEADER_BYTES = 1 << 16
+HEADER_BYTES = 2048  # Read at first; a longer header is read on to its end.
 BATCH_BYTES = 8 << 20
 _LENGTH = re.compile(rb"\r\nContent-Length: (\d+)", re.IGNORECASE)
 _DATE = "2000-01-01T00:00:00Z"
@@ -82,11 +82,31 @@ def _open(path: str) -> pa.NativeFile:
     return files.open_input_file(name)
 
 
-def _successor(data: bytes, at: int) -> tuple[int, int] | None:
-    """(start of the block, its length) of the record at this place, if its header is whole."""
-    end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
-    length = _LENGTH.search(data, at, end + 2) if end >= 0 else None
-    return (end + 4, int(length[1])) if length else None
+def _read_header(file: pa.NativeFile, data: bytearray, at: int) -> None:
+    """Read on until `data` has the blank line that ends the header at this place, or the file ends."""
+    step = HEADER_BYTES
+    while data.find(b"\r\n\r\n", at) < 0:
+        at = max(at, len(data) - 3)
+        more = file.read(step)
+        if not more:
+            return
+        data += more
+        step *= 2
+
+
+def _blocks(data: bytearray, places: list[int]) -> Iterator[tuple[int, int, int]]:
+    """(place, start of the block, its length) of the records at these places whose header is whole, last first.
+
+    What follows a later place is not searched again, so many magics before one blank line take no longer.
+    """
+    later, end, length = len(data), -1, None
+    for at in reversed(places):
+        found = data.find(b"\r\n\r\n", at, later)
+        length = _LENGTH.search(data, at, found + 2 if found >= 0 else later) or length
+        end = found if found >= 0 else end
+        if length and length.end() <= end:
+            yield at, end + 4, int(length[1])
+        later = at
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,15 +116,15 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             stop = min(start + width, size)
             with _open(path) as file:
                 file.seek(start)
-                data = file.read(min(stop + HEADER_BYTES, size) - start)
+                data = bytearray(file.read(min(stop + HEADER_BYTES, size) - start))
+                hits = [m.start() for m in re.finditer(re.escape(MAGIC), bytes(data)) if m.start() < stop - start]
+                if hits:
+                    _read_header(file, data, hits[-1])
             exits: dict[int, int] = {}
-            hits = [m.start() for m in re.finditer(re.escape(MAGIC), data) if m.start() < stop - start]
-            for at in reversed(hits):
-                block = _successor(data, at)
-                if block:
-                    after = start + block[0] + block[1] + 4
-                    if after >= stop or after in exits:
-                        exits[start + at] = exits.get(after, after)
+            for at, block, length in _blocks(data, hits):
+                after = start + block + length + 4
+                if after >= stop or after in exits:
+                    exits[start + at] = exits.get(after, after)
             yield pd.DataFrame({"path": path, "place": list(exits), "next": list(exits.values())}).astype({"place": "int64", "next": "int64"})
 
 
@@ -117,11 +137,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with _open(path) as file:
                 while place < stop:
                     file.seek(place)
-                    head = file.read(min(HEADER_BYTES, 2048))
-                    if b"\r\n\r\n" not in head:
-                        file.seek(place)
-                        head = file.read(HEADER_BYTES)
-                    block = _successor(head, 0) if head.startswith(MAGIC) else None
+                    head, block = bytearray(file.read(HEADER_BYTES)), None
+                    if head.startswith(MAGIC):
+                        _read_header(file, head, 0)
+                        block = next((found[1:] for found in _blocks(head, [0])), None)
                     if block is None or place + sum(block) + 4 > size:
                         raise ValueError(f"{path} is damaged: no whole record at byte {place}")
                     file.seek(place + block[0])
@@ -137,8 +156,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """`path`, `place`, `header` and `payload` of every record in the archives of a folder.
 
-    A magic inside a payload starts no record. An archive that breaks off or has bytes between records is an error,
-    as is a header of more than 64 KB. Empty files have no records.
+    A magic inside a payload starts no record. An archive that breaks off or has bytes between records is an error.
+    Headers may have any length. Empty files have no records.
     """
     ensure_checkpoint_dir(spark)
     files = spark.read.format("binaryFile").load(folder).select(

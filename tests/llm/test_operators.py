@@ -178,6 +178,18 @@ def test_warc_round_trip(spark, tmp_path):
     assert warc.archived(table.limit(0)).count() == 0
 
 
+def test_warc_headers_of_any_length(spark, tmp_path):
+    urls = {1: "http://a/1", 2: "data:text/plain," + "x" * 100_000, 3: "http://a/3", 4: "data:," + "WARC/1.1" * 40_000, 5: None}
+    table = spark.createDataFrame([(i, u, f"page {i % 4}\r\nWARC/1.1\r\n") for i, u in urls.items()], "page_id long, url string, html string")
+    assert {r.page_id: r.refers_to for r in warc.archived(table.coalesce(1)).collect()} == {1: None, 2: None, 3: None, 4: None, 5: 1}
+    folder = f"file://{tmp_path / 'archives'}"
+    warc.write_archives(table.coalesce(1), folder)
+    for range_bytes in (4096, warc.RANGE_BYTES):
+        headers = [r.header for r in warc.read_archives(spark, folder, range_bytes).collect()]
+        found = {int(re.search(r"<urn:page:(\d+)>", h)[1]): (re.findall(r"WARC-Target-URI: (.*)\r", h) or [None])[0] for h in headers}
+        assert found == urls and len(headers) == len(urls)
+
+
 def test_url_trees_learn_from_labels(spark):
     draw = random.Random(3)
     urls = [(f"http://{'x9-' * 5}{draw.randint(10**6, 10**7)}.biz/a/b?q={n}&r=1", "block") for n in range(150)]
