@@ -13,6 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.broadcast import small_side
+from salesmart.session import ensure_checkpoint_dir
+
 ALLOW, BLOCK = "allow", "block"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ["url_length", "host_length", "path_length", "host_depth", "path_depth", "digit_ratio", "mark_ratio",
@@ -58,6 +61,22 @@ def lexical_features(url: Column, host: Column, path: Column) -> list[Column]:
         count(query, "[^&]+"), url.contains("#"), F.lower(url).startswith("https")], strict=False)]
 
 
+def suffix_statistics(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """`suffix_blocked` and `suffix_share` of every `suffix`, the last label of a host, in either table.
+
+    They are the smoothed share of blocked rows among all of `labelled` (`url`, `verdict`) with the suffix, 0.5 if there are
+    none, and the share of all `pages` (`host`) that have it.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    suffix = lambda host: F.substring_index(host, ".", -1).alias("suffix")
+    seen = pages.groupBy(suffix(F.col("host"))).agg(F.count("*").alias("n"))
+    known = labelled.groupBy(suffix(host_of(F.col("url")))).agg(F.count("*").alias("known"), F.count_if(F.col("verdict") == BLOCK).alias("blocked"))
+    counts = seen.join(known, "suffix", "full").fillna(0, ["n", "known", "blocked"]).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    return counts.select("suffix", ((F.col("blocked") + 1) / (F.col("known") + 2)).alias("suffix_blocked"),
+                         (F.col("n") / total).alias("suffix_share"))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFrame | None = None,
                max_examples: int = 20_000, rounds: int = 20, depth: int = 4) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict` and `block_score` to rows with a `url`.
@@ -65,11 +84,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: Dat
     The longest fitting rule gives the verdict. Where none fits, `rule` is null and the trees decide: `block` from
     a `block_score` of 0.5. They are trained on `labelled` (`url`, `verdict`), or else on the URLs that rules
     judge: of each verdict, about half of `max_examples` different URLs, drawn by hash. Suffix statistics (the
-    share of blocked URLs and of all URLs by the host's last label) come from these examples, so their number is bounded
-    too. With examples of one verdict only, that verdict holds everywhere, and without any, all is allowed. A null
+    share of blocked URLs and of all URLs by the host's last label) count all labelled URLs and all rows. With examples of one verdict only, that verdict holds everywhere, and without any, all is allowed. A null
     url or one without `://` has empty host and path, fits no rule and is judged like any other. Equal URLs are judged alike.
     """
-    spark = pages.sparkSession
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = pages.withColumns({"host": host, "path": path})
     rule, ruled = matching_rule(F.col("host"), F.col("path"), rules)
@@ -93,11 +110,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: Dat
     drawn_of = {row["label"]: row["n"] for row in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
     total = sum(drawn_of.values())
     examples = examples.withColumn("weight", F.when(F.col("label") == 1.0, total / drawn_of.get(1.0, 1)).otherwise(total / drawn_of.get(0.0, 1)))
-    # At most max_examples rows, since they are counted over the examples.
-    suffixes = F.broadcast(spark.createDataFrame(
-        [(row["suffix"], (row["blocked"] + 1) / (row["n"] + 2), row["n"] / total) for row in examples.groupBy(suffix.alias("suffix"))
-         .agg(F.sum("label").alias("blocked"), F.count("*").alias("n")).collect()],
-        "suffix string, suffix_blocked double, suffix_share double"))
+    suffixes = small_side(suffix_statistics(judged, known))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="_features")
 
     def with_features(rows: DataFrame, *extra: str) -> DataFrame:

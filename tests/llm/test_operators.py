@@ -19,7 +19,7 @@ from salesmart.llm.mixing import mixed_documents, source_targets, words_taken
 from salesmart.llm.near_duplicates import _largest_of_mixed, near_duplicate_groups
 from salesmart.llm.quality import LineLimits, judge_quality
 from salesmart.llm.repeated_passages import SuffixAutomaton, remove_repeated_passages
-from salesmart.llm.url_rules import judge_urls
+from salesmart.llm.url_rules import host_of, judge_urls, suffix_statistics
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
@@ -203,6 +203,13 @@ def test_url_trees_learn_from_labels(spark):
     assert judge_urls(pages.limit(0), [("block", "com/")]).count() == 0
 
 
+def test_suffix_statistics_count_every_row(spark):
+    pages = spark.createDataFrame([(f"http://a{n}.{'org' if n % 4 else 'com'}/",) for n in range(40)], "url string")
+    labelled = spark.createDataFrame([("http://b.com/", "block")] * 5 + [("http://b.net/", "allow")] * 2, "url string, verdict string")
+    rows = suffix_statistics(pages.withColumn("host", host_of(F.col("url"))), labelled).collect()
+    assert {tuple(r) for r in rows} == {("org", 0.5, 0.75), ("com", 6 / 7, 0.25), ("net", 0.25, 0.0)}
+
+
 def test_top_products_against_all_products(spark):
     draw = np.random.default_rng(2)
     rows = [(i, [float(x) for x in draw.normal(size=8).round(1 if i % 2 else 3)]) for i in range(700)]
