@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import WORD
 from salesmart.llm.language import identify_languages
+from salesmart.llm.language_model import score_texts
 from salesmart.llm.mixing import words_taken
 from salesmart.llm.near_duplicates import near_duplicate_groups
 from salesmart.llm.nearest import quantized, top_products
 from salesmart.llm.packing import pack_documents
 from salesmart.llm.quality import judge_quality
+from salesmart.llm.ranked_search import rank_documents
 from salesmart.llm.repeated_passages import remove_repeated_passages
 from salesmart.llm.token_counts import count_tokens
 from salesmart.llm.url_rules import judge_urls
@@ -81,3 +83,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its WARC record has it after a round trip through archives."""
     return archived(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by a language model and by word counts, learned from nine tenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_texts(documents, documents.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for the words of each benchmark item."""
+    return rank_documents(_table(spark, data_dir, "benchmark"), _table(spark, data_dir, "documents"))
