@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans import loads
+from salesmart.plans.corrections import corrected_fact, corrected_orders
 from salesmart.plans.fact import build_fact
 from salesmart.schemas import FACT_COLUMNS as FACT_COLUMNS_DECLARED
 from salesmart.sources.tables import read_input
@@ -23,6 +24,8 @@ LOAD_RULES = {
     "sales_lines": (loads.load_sales_lines_rows, loads.LINE_COLUMNS),
 }
 FACT = "sales_fact"
+# Corrected headers, and whole months of the fact table as they are with them.
+HEADER_CORRECTIONS, CORRECTED_MONTHS, CORRECTED_FACT = "header_corrections", "corrected_months", "corrected_fact"
 FACT_COLUMNS = FACT_COLUMNS_DECLARED
 
 _STATES: dict[tuple[str, str], tuple[list, Warehouse]] = {}
@@ -68,11 +71,13 @@ def kept(wh: Warehouse, name: str, exclude: str | list[str] | None = None) -> Da
     Lines and orders accepted by committed ingest batches are part of the table
     too, except those of the batches in ``exclude`` (so that a replayed batch
     is judged against the state before it, and a stream numbers from the state
-    before its first batch)."""
+    before its first batch). Orders have their corrected date and time, if corrections were applied."""
     _, columns = LOAD_RULES[name]
     base = wh.read_base(audit_table(name)).where("status = 'kept'").select(*columns)
     for frame in wh.batch_frames(name, _included(wh, exclude)):
         base = base.unionByName(frame.select(*columns))
+    if name == "sales_orders" and wh.has(HEADER_CORRECTIONS):
+        return corrected_orders(base, wh.read_base(HEADER_CORRECTIONS))
     return base
 
 
@@ -96,11 +101,26 @@ def loaded(spark: SparkSession, data_dir: str) -> Warehouse:
     return wh if wh is not None and files == _input_files(spark, data_dir) else build_warehouse(spark, data_dir)
 
 
-def fact_rows(wh: Warehouse, exclude: str | list[str] | None = None) -> DataFrame:
-    """The stored fact table plus committed ingest batches (but those in ``exclude``)."""
+def stored_fact(wh: Warehouse) -> DataFrame:
+    """The fact table without ingest batches; months that corrections touched are read from their corrected copy."""
     base = wh.read_base(FACT).select(*FACT_COLUMNS)
+    if not wh.has(CORRECTED_MONTHS):
+        return base
+    # One row per month, so the months stand in the query and prune partitions.
+    untouched = F.lit(True)
+    for year, month in wh.read_base(CORRECTED_MONTHS).collect():
+        untouched &= ~(F.col("order_year").eqNullSafe(year) & F.col("order_month").eqNullSafe(month))
+    return base.where(untouched).unionByName(wh.read_base(CORRECTED_FACT).select(*FACT_COLUMNS))
+
+
+def fact_rows(wh: Warehouse, exclude: str | list[str] | None = None) -> DataFrame:
+    """The stored fact table plus committed ingest batches (but those in ``exclude``), corrections included."""
+    base = stored_fact(wh)
     for frame in wh.batch_frames(FACT, _included(wh, exclude)):
-        base = base.unionByName(frame.select(*FACT_COLUMNS))
+        added = frame.select(*FACT_COLUMNS)
+        if wh.has(HEADER_CORRECTIONS):
+            added = corrected_fact(added, wh.read_base(HEADER_CORRECTIONS))
+        base = base.unionByName(added)
     return base
 
 

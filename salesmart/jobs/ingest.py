@@ -59,12 +59,12 @@ def apply_incoming_lines(wh: Warehouse, rows: DataFrame, batch_id: str,
     return staged.select(*INCOMING_COLUMNS)
 
 
-def apply_order_requests(wh: Warehouse, requests: DataFrame, batch_id: str,
-                         id_base: DataFrame | None = None, numbered_before: int = 0) -> DataFrame:
-    """Judge and apply one batch of order requests; returns the verdicts."""
+def apply_order_requests(wh: Warehouse, requests: DataFrame, batch_id: str, id_base: tuple | None = None,
+                         numbered_before: int = 0, order: str = "request_id", job: str = "ingest_order_requests") -> DataFrame:
+    """Judge and apply one batch of order requests, numbered by ``order``; returns the verdicts."""
     judged = ingest.judge_order_requests(
         requests, context.kept(wh, "sales_orders", batch_id), context.kept(wh, "sales_lines", batch_id),
-        context.kept(wh, "products", batch_id), id_base=id_base, numbered_before=numbered_before)
+        context.kept(wh, "products", batch_id), id_base=id_base, numbered_before=numbered_before, order=order)
     wh.save_batch(judged, "order_request_verdicts", batch_id)
     staged = wh.read_batch("order_request_verdicts", batch_id)
     accepted = staged.where(F.col("status") == ingest.ACCEPTED)
@@ -72,7 +72,7 @@ def apply_order_requests(wh: Warehouse, requests: DataFrame, batch_id: str,
     wh.save_batch(staged.where(F.col("status") == ingest.REJECTED)
                   .select("request_id", "product_id", "quantity", "order_date", "order_time", "reason"),
                   "order_request_rejects", batch_id)
-    wh.commit("ingest_order_requests", batch_id)
+    wh.commit(job, batch_id)
     return staged.select(*REQUEST_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs import context
-from salesmart.plans import marts, quality, reports
+from salesmart.plans import evidence, marts, quality, reports
 from salesmart.sources.tables import read_input
 
 
@@ -143,3 +143,13 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = quality.late_rows(read_input(spark, data_dir, "incoming_lines", source_row=True),
                               "incoming_lines", "line_id")
     return requests.unionByName(lines)
+
+
+def season_preference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evidence.season_preference_test(_fact(spark, data_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = context.loaded(spark, data_dir)
+    return evidence.revenue_reconciliation(wh.read_base(context.audit_table("sales_lines")), context.kept(wh, "sales_orders"),
+                                           context.kept(wh, "products"))

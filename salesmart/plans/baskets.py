@@ -12,6 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.broadcast import small_side
 from salesmart.operators.graph import connected_components, weighted_pagerank
 from salesmart.session import ensure_checkpoint_dir
 
@@ -107,3 +108,24 @@ def co_purchase_rank(fact: DataFrame, damping: float = DAMPING) -> DataFrame:
     by_score = Window.orderBy(F.desc("score"))
     return scores.select(F.col("node").alias("type_id"), "score",
                          F.rank().over(by_score).cast("int").alias("score_rank"))
+
+
+def addon_recommendations(orders: DataFrame, past: DataFrame, n: int = 3) -> DataFrame:
+    """Up to ``n`` further types for each order, from fact rows of the live ``orders`` and of ``past`` ones.
+
+    A type scores the largest confidence with which past baskets that hold one of the order's types hold it too;
+    ``because_of`` is that type. Equal baskets are served once.
+    """
+    pairs = product_pair_affinity(past)
+    rules = (pairs.select(F.col("type_a").alias("because_of"), F.col("type_b").alias("type_id"), F.col("confidence_a_b").alias("score"))
+             .unionByName(pairs.select(F.col("type_b").alias("because_of"), F.col("type_a").alias("type_id"),
+                                       F.col("confidence_b_a").alias("score"))))
+    live = baskets(orders)
+    held = live.select("items").distinct().select("items", F.explode("items").alias("because_of"))
+    found = (held.join(small_side(rules), "because_of").where(~F.array_contains("items", F.col("type_id")))
+             .groupBy("items", "type_id").agg(F.min(F.struct((-F.col("score")).alias("below"), "because_of")).alias("best")))
+    # At most one entry per menu type, of which the first few stay.
+    ranked = found.groupBy("items").agg(F.slice(F.array_sort(F.collect_list(
+        F.struct("best.below", "type_id", "best.because_of"))), 1, n).alias("chosen"))
+    return (live.join(ranked, "items").select("order_id", F.posexplode("chosen").alias("_place", "_add"))
+            .select("order_id", (F.col("_place") + 1).alias("rank"), "_add.type_id", (-F.col("_add.below")).alias("score"), "_add.because_of"))

@@ -144,14 +144,17 @@ def request_id_base(orders: DataFrame, lines: DataFrame) -> tuple:
 
 def judge_order_requests(requests: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame,
                          open_time: str = OPEN_TIME, close_time: str = CLOSE_TIME,
-                         id_base: tuple | None = None, numbered_before: int = 0) -> DataFrame:
-    """Number distinct requests in id order after the largest stored ids, and judge them.
+                         id_base: tuple | None = None, numbered_before: int = 0,
+                         order: str = "request_id") -> DataFrame:
+    """Number distinct requests after the largest stored ids, and judge them.
+
+    They are numbered in id order, or by another column ``order``; then each request must have one row.
 
     ``id_base`` (the largest order and line ids, see ``request_id_base``) fixes the ids the
     numbering starts from, and ``numbered_before`` how many requests earlier
     batches of the same stream already numbered.
     """
-    numbered = dense_rank_ids(requests, "request_id", "_r", dedupe=True)
+    numbered = dense_rank_ids(requests, order, "_r", dedupe=order == "request_id")
     if numbered_before:
         numbered = numbered.withColumn("_r", F.col("_r") + F.lit(numbered_before))
     max_order, max_line = id_base if id_base is not None else request_id_base(orders, lines)

@@ -31,7 +31,7 @@ FROM il WHERE order_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM kept_orders o WHERE o.order_id = il.order_id)
 GROUP BY order_id"""
 
-_JUDGED_LINES = f"""{_INCOMING},
+JUDGED_LINES = f"""{_INCOMING},
 chk AS (
   SELECT il.*,
          CASE WHEN il.order_id IS NULL THEN 'null_order_id'
@@ -51,15 +51,16 @@ j AS (
 r AS (SELECT *, coalesce(early, CASE WHEN {_OUTSIDE.format("otime")} THEN 'outside_working_hours' END) AS reason
       FROM j)"""
 
-INGEST_INCOMING_LINES_SQL = f""", {_JUDGED_LINES}
+INGEST_INCOMING_LINES_SQL = f""", {JUDGED_LINES}
 SELECT source_row, line_id, order_id, odate AS order_date, otime AS order_time,
        CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
        reason IS NULL AND NOT has_header AND source_row = first_row AS new_header
 FROM r"""
 
-INGEST_ORDER_REQUESTS_SQL = f""",
-req AS (SELECT DISTINCT request_id, product_id, quantity, requested_at FROM order_requests),
-numbered AS (SELECT *, row_number() OVER (ORDER BY request_id) AS r FROM req),
+_NUMBERED_REQUESTS = f""",
+req AS (SELECT request_id, product_id, quantity, requested_at, min(place) AS place
+        FROM (SELECT *, row_number() OVER () AS place FROM order_requests) GROUP BY ALL),
+numbered AS (SELECT *, row_number() OVER (ORDER BY {{order}}) AS r FROM req),
 mx AS (SELECT coalesce((SELECT max(order_id) FROM kept_orders), 0) AS mo,
               coalesce((SELECT max(line_id) FROM kept_lines), 0) AS ml),
 judged AS (
@@ -72,6 +73,7 @@ SELECT request_id, mo + r AS order_id, ml + r AS line_id, product_id, quantity,
        CAST(requested_at AS DATE) AS order_date, t AS order_time,
        CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason
 FROM judged, mx"""
+INGEST_ORDER_REQUESTS_SQL = _NUMBERED_REQUESTS.format(order="request_id")
 
 # The text round trip must give exactly the fact table built from the tables.
 CSV_ROUND_TRIP_FACT_SQL = BUILD_SALES_FACT_SQL
@@ -89,11 +91,11 @@ UNION ALL SELECT 'seasonal_top_products', (SELECT count(*) FROM (
 UNION ALL SELECT 'price_quantity', (SELECT count(*) FROM (SELECT DISTINCT name FROM sales_fact))"""
 
 
-# Streaming runs must end with exactly the batch results.
+# Streaming runs must end with exactly the batch results; requests are numbered as they arrive.
 STREAM_INGEST_LINES_SQL = INGEST_INCOMING_LINES_SQL
-STREAM_ORDER_REQUESTS_SQL = INGEST_ORDER_REQUESTS_SQL
+STREAM_ORDER_REQUESTS_SQL = _NUMBERED_REQUESTS.format(order="place")
 
-STREAM_BUSIEST_TIMES_SQL = f""", {_JUDGED_LINES},
+STREAM_BUSIEST_TIMES_SQL = f""", {JUDGED_LINES},
 cells AS (
   SELECT order_id, order_date, order_time FROM sales_fact
   UNION ALL SELECT order_id, odate, otime FROM r WHERE reason IS NULL)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from salesmart.plans import baskets_sql, ingest_sql, loads_sql, marts_sql, quality_sql, reports_sql
+from salesmart.plans import baskets_sql, corrections_sql, evidence_sql, ingest_sql, loads_sql, marts_sql, quality_sql, reports_sql
 
-_MODULES = (loads_sql, marts_sql, reports_sql, quality_sql, ingest_sql, baskets_sql)
+_MODULES = (loads_sql, marts_sql, reports_sql, quality_sql, ingest_sql, baskets_sql, corrections_sql, evidence_sql)
 
 
 def all_reference_sql() -> dict[str, str]:

@@ -138,10 +138,10 @@ class RequestStreamIngest:
     """``foreachBatch`` handler applying order requests to a warehouse.
 
     Ids continue from the largest order and line ids stored before the
-    stream's first batch, and requests are numbered on from the count the
-    stream numbered before, so the ids equal those of one batch run when
-    request ids arrive in increasing order. Copies of a request already seen
-    in an earlier micro-batch are ignored.
+    stream's first batch. Requests are numbered in the order in which their
+    first copies arrive, on from the count the stream numbered before, so
+    the ids do not depend on how the stream is cut. Later copies are ignored,
+    also those of a request seen in an earlier micro-batch.
     """
 
     def __init__(self, wh: Warehouse, prefix: str = "requeststream"):
@@ -163,7 +163,9 @@ class RequestStreamIngest:
         wh = self.wh
         batch_id = f"{self.prefix}-{epoch_id:012d}"
         history = wh.read_batches("order_request_verdicts", _own_batches(wh, self.prefix, batch_id))
-        requests = batch.select("request_id", "product_id", "quantity", "requested_at").checkpoint(eager=True)
+        columns = ["request_id", "product_id", "quantity", "requested_at"]
+        rows = number_by_file(batch, "source_row").groupBy("request_id").agg(F.min_by(F.struct("source_row", *columns[1:]), "source_row").alias("first"))
+        requests = rows.select("request_id", "first.*").checkpoint(eager=True)
         numbered_before = 0
         if history is not None:
             seen = rows_with_keys(history.select("request_id"), requests, "request_id")
@@ -174,7 +176,7 @@ class RequestStreamIngest:
                 numbered_before = history.count()
         max_order, max_line = self._base_ids(batch_id)
         verdicts = apply_order_requests(wh, requests, batch_id, id_base=(F.lit(max_order), F.lit(max_line)),
-                                        numbered_before=numbered_before)
+                                        numbered_before=numbered_before, order="source_row")
         self._numbered = (batch_id, numbered_before + verdicts.count())
 
     def verdicts(self) -> DataFrame:

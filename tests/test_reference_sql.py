@@ -9,7 +9,8 @@ from tests.compare import assert_same_rows, duckdb_over
 
 JOB_MODULES = ["salesmart.jobs.loads", "salesmart.jobs.marts", "salesmart.jobs.reports",
                "salesmart.jobs.ingest", "salesmart.jobs.warehouse_runs", "salesmart.jobs.baskets",
-               "salesmart.jobs.approx", "salesmart.jobs.forecast", "salesmart.jobs.streams"]
+               "salesmart.jobs.approx", "salesmart.jobs.forecast", "salesmart.jobs.streams",
+               "salesmart.jobs.corrections"]
 
 
 def job(name):

@@ -10,7 +10,8 @@ from salesmart.jobs import context, ingest, streams
 from salesmart.streaming.ingest import BusiestTimesStream, LineStreamIngest
 from salesmart.operators.positions import with_source_row
 from salesmart.plans import marts
-from tests.compare import assert_same_rows
+from salesmart.plans.reference_sql import reference_sql
+from tests.compare import assert_same_rows, duckdb_over
 
 PIECES = 4
 
@@ -75,12 +76,22 @@ def test_busiest_times_stream_equals_mart_over_extended_fact(spark, split_dir, b
     assert_same_rows(got.collect(), expected.collect(), got.columns)
 
 
-def test_request_stream_in_pieces_equals_batch(spark, split_dir, base):
-    expected = ingest.apply_order_requests(
-        base.overlay(), spark.read.parquet(os.path.join(split_dir, "order_requests.parquet")), "batch")
-    wh = base.overlay()
-    got = streams.ingest_requests_stream(wh, split_dir, max_files_per_trigger=1).verdicts()
-    assert_same_rows(got.collect(), expected.collect(), got.columns)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_request_stream_in_pieces_numbers_by_arrival(spark, sf001, odd_dir, folder):
+    """In pieces, with a restart, requests get the ids that one pass in file order gives."""
+    data_dir = {"sf0.01": sf001, "odd": odd_dir}[folder]
+    target = tempfile.mkdtemp(prefix="salesmart-requests-")
+    _split(data_dir, "order_requests", target, PIECES)
+    wh = context.loaded(spark, data_dir).overlay()
+    staging = tempfile.mkdtemp(prefix="salesmart-arrivals-")
+    arrived = os.path.join(staging, "order_requests.parquet")
+    os.makedirs(arrived)
+    for i, name in enumerate(sorted(os.listdir(os.path.join(target, "order_requests.parquet")))):
+        os.link(os.path.join(target, "order_requests.parquet", name), os.path.join(arrived, name))
+        if i in (1, PIECES - 1):
+            got = streams.ingest_requests_stream(wh, staging, max_files_per_trigger=1).verdicts()
+    expected = duckdb_over(data_dir).execute(reference_sql("stream_order_requests"))
+    assert_same_rows(got.collect(), expected.fetchall(), got.columns)
 
 
 def test_monitors_in_pieces_equal_single_pass(spark, sf001, split_dir, base):
