@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.expressions import WORD, bind, word_count
 
 SYMBOL = "[#*$%&|<>]"
+ADDED = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "n_common_words", "kept", "clean_text"}
 
 
 @dataclass(frozen=True)
@@ -102,18 +103,19 @@ def judge_quality(documents: DataFrame, limits: LineLimits = LineLimits(), min_w
     Adds the figures of `text_figures`; `base_failed` for texts of fewer than `min_words` words or with more than
     `max_repeat_percent` of them in repeated windows; `n_common_words` in lines above the limits; `kept`, false for
     failed and for depleted documents; and `clean_text`, the text without its common lines. Null and empty texts fail.
-    A repeated row counts as a copy of its text, and all other columns stay.
+    A repeated row counts as a copy of its text. Other columns stay, but for those named like an added one, which it replaces.
     """
-    figures = documents.select("*", F.xxhash64("text").alias("_text_key"), *text_figures(F.col("text")))
+    others = [f"`{c}`" for c in documents.columns if c.lower() not in ADDED]
+    figures = documents.select(*others, F.xxhash64("text").alias("_text_key"), *text_figures(F.col("text")))
     found = common_lines(documents, limits).select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_found_key"), "line_keys", "common_words")
+        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_found_key"), F.col("line_keys").alias("_line_keys"), F.col("common_words").alias("_common_words"))
     joined = figures.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text_key") == F.col("_found_key")), "left")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    common = F.coalesce("common_words", F.lit(0))
+    common = F.coalesce("_common_words", F.lit(0))
     left = F.col("n_words") - common
     depleted = (common > 0) & ((left < limits.kept_words) | (left < limits.kept_share * F.col("n_words")))
-    clean = F.when(F.col("line_keys").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
-        F.split("text", "\n"), lambda line: ~F.array_contains("line_keys", _line_key(line))), "\n"))
+    clean = F.when(F.col("_line_keys").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
+        F.split("text", "\n"), lambda line: ~F.array_contains("_line_keys", _line_key(line))), "\n"))
     return (joined.withColumn("base_failed", failed).withColumn("n_common_words", common)
             .withColumn("kept", ~failed & ~depleted).withColumn("clean_text", clean)
-            .drop("_text_key", "_doc_id", "_found_key", "line_keys", "common_words"))
+            .drop("_text_key", "_doc_id", "_found_key", "_line_keys", "_common_words"))

@@ -189,7 +189,7 @@ def archived(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """
     folder = f"{ensure_checkpoint_dir(pages.sparkSession)}/warc-{uuid4().hex}"
     write_archives(pages, folder, least_bytes)
-    field = lambda name, value=r"([^\r]*)": F.regexp_extract("header", rf"(?m)^{name}: {value}", 1)
+    field = lambda name, value=r"([^\r]*)": F.regexp_extract("header", rf"(?:^|\r\n){name}: {value}", 1)
     number = lambda text: F.when(text != "", text).cast("long")
     revisit = field("WARC-Type") == "revisit"
     return read_archives(pages.sparkSession, folder).select(
