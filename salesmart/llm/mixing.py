@@ -80,8 +80,11 @@ def mix_schedule(documents: DataFrame, block_words: int = 1024, weights: tuple[f
         shares.append((number, name, size, target))
         lows.append(int(low * 2**32))
         low += target / total if total else 0.0
-    sources = F.broadcast(spark.createDataFrame(
-        shares, "number int, name string, source_size long, target double"))
+    # Constants of the plan: a table made of Python rows would start Python workers.
+    rows = [F.struct(F.lit(number).alias("number"), F.lit(name).cast("string").alias("name"), F.lit(size).cast("long").alias("source_size"),
+                     F.lit(float(target)).alias("target")) for number, name, size, target in shares]
+    none = "array<struct<number:int,name:string,source_size:bigint,target:double>>"
+    sources = F.broadcast(spark.range(1).select(F.inline(F.array(*rows) if rows else F.array().cast(none))))
     sized = (sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
              .select("doc_id", "number", "size", "source_size", "target", "shuffle"))
 

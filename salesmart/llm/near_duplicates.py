@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import mix, word_batches
+from salesmart.llm.words import mix, row_slices, text_buffers, word_batches
 from salesmart.operators.graph import connected_components
 from salesmart.session import ensure_checkpoint_dir
 
@@ -100,15 +100,19 @@ def estimated_similarity(left: Column, right: Column) -> Column:
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """Pairs (`src`, `dst`) whose full shingle sets share at least `percent` percent of their union."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [[s for _, _, words in word_batches(batch.column(name), lower=True)
-                      for s in shingle_sets(words.hashes(), words.rows, width)] for name in ("src_text", "dst_text")]
-            keep = np.zeros(batch.num_rows, bool)
-            for n, (a, b) in enumerate(zip(*sides, strict=True)):
-                merged = np.sort(np.concatenate([a, b]), kind="stable")
-                both = int((merged[1:] == merged[:-1]).sum())
-                keep[n] = 100 * both >= percent * (len(a) + len(b) - both)
-            yield batch.select(["src", "dst"]).filter(pa.array(keep))
+        for whole in batches:
+            sizes = sum(np.diff(text_buffers(whole.column(name))[1]) for name in ("src_text", "dst_text"))
+            # Only a few pairs' shingles are held at once.
+            for first, last in row_slices(np.r_[0, np.cumsum(sizes)]):
+                batch = whole.slice(first, last - first)
+                sides = [[s for _, _, words in word_batches(batch.column(name), lower=True)
+                          for s in shingle_sets(words.hashes(), words.rows, width)] for name in ("src_text", "dst_text")]
+                keep = np.zeros(batch.num_rows, bool)
+                for n, (a, b) in enumerate(zip(*sides, strict=True)):
+                    merged = np.sort(np.concatenate([a, b]), kind="stable")
+                    both = int((merged[1:] == merged[:-1]).sum())
+                    keep[n] = 100 * both >= percent * (len(a) + len(b) - both)
+                yield batch.select(["src", "dst"]).filter(pa.array(keep))
 
     kind = pairs.schema["src"].dataType.simpleString()
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"{name}_text"))
@@ -143,7 +147,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     facts = classes.select("node", "n_shingles", "bits", "bands").join(member.select("node").distinct(), "node").checkpoint()
     weight = member.groupBy("node").agg(F.sum("members").alias("weight"))
     leader = (member.join(weight, "node").groupBy("bucket")
-              .agg(F.max(F.struct("weight", -F.col("node"))).alias("top")).select("bucket", (-F.col("top.col2")).alias("leader")))
+              .agg(F.min(F.struct((-F.col("weight")).alias("below"), "node")).alias("top")).select("bucket", F.col("top.node").alias("leader")))
     pairs = (member.join(leader, "bucket").where("node != leader")
              .select(F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst")).distinct())
 

@@ -128,6 +128,8 @@ def test_near_duplicates_against_all_pairs(spark, docs, none, texts):
     assert {i: r.n_shingles for i, r in rows.items()} == {i: len(s) for i, s in sets.items()}
     assert group[7] == 6 and group[11] == 10
     assert near_duplicate_groups(none).count() == 0
+    named = near_duplicate_groups(docs.withColumn("doc_id", F.format_string("d%03d", "doc_id"))).collect()
+    assert {(r.doc_id, r.component_id) for r in named} == {(f"d{i:03}", f"d{c:03}") for i, c in group.items()}
 
 
 @pytest.mark.parametrize(("percent", "words"), [(80, 9), (85, 11)])
@@ -160,6 +162,9 @@ def test_quality_rules(spark, docs, none):
     assert [judged[i].kept for i in range(6)] == [True] * 6 and not judged[9].kept
     assert judged[0].clean_text.startswith("Home") and "Home" not in judged[1].clean_text
     assert judge_quality(none).count() == 0
+    clashing = docs.selectExpr("*", "'x' AS n_words", "'y' AS Kept", "1 AS line_keys", "2 AS common_words", "3 AS text_key")
+    again = {r.doc_id: r for r in judge_quality(clashing).collect()}
+    assert all((again[i].n_words, again[i].kept, again[i].line_keys) == (r.n_words, r.kept, 1) for i, r in rows.items())
 
 
 def test_warc_round_trip(spark, tmp_path):
@@ -178,6 +183,12 @@ def test_warc_round_trip(spark, tmp_path):
     assert warc.archived(table.limit(0)).count() == 0
 
 
+def test_warc_urls_cannot_forge_headers(spark):
+    forged = "http://a/\u2028WARC-Refers-To: <urn:page:77>\u0085WARC-Type: revisit\r\nWARC-Refers-To: <urn:page:78>"
+    rows = warc.archived(spark.createDataFrame([(1, forged, "a"), (2, None, "a")], "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.record_type, r.refers_to) for r in rows} == {(1, "response", None), (2, "revisit", 1)}
+
+
 def test_warc_headers_of_any_length(spark, tmp_path):
     urls = {1: "http://a/1", 2: "data:text/plain," + "x" * 100_000, 3: "http://a/3", 4: "data:," + "WARC/1.1" * 40_000, 5: None}
     table = spark.createDataFrame([(i, u, f"page {i % 4}\r\nWARC/1.1\r\n") for i, u in urls.items()], "page_id long, url string, html string")
