@@ -25,9 +25,10 @@ from tokenizers import Tokenizer
 from salesmart.llm.words import HashIndex, Words, word_batches
 from salesmart.session import ensure_checkpoint_dir
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1 << 19
 PIECES_PER_GROUP = 8192
 WORDS_PER_LINE = 512
+LINES_TOGETHER = 8
 
 
 def split_closing_marks(words: Words) -> Words:
@@ -50,6 +51,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: str):
+        # Tasks already run side by side; threads of the library's own would only hold memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_str(tokenizer)
         self.forget()
 
@@ -65,8 +68,9 @@ class WordEncoder:
         zero = self.library.encode("0", add_special_tokens=False).ids
         lines = [b" 0 ".join([*(b"" if b"0" in text else text for text in texts[n : n + WORDS_PER_LINE]), b""]).decode()
                  for n in range(0, len(texts), WORDS_PER_LINE)]
-        found = self.library.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        # The library's results take far more memory than the ids, so only a few lines' are held at once.
+        ids = np.concatenate([np.array(e.ids, np.uint32) for n in range(0, len(lines), LINES_TOGETHER)
+                              for e in self.library.encode_batch_fast(lines[n : n + LINES_TOGETHER], add_special_tokens=False)])
         cuts = np.flatnonzero(ids == zero[0])
         lengths = np.diff(np.r_[-1, cuts]) - 1
         ids = np.delete(ids, cuts)
