@@ -30,11 +30,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("label")).distinct()
     changed = True
     while changed:
-        nearest = (links.join(labels, links.src == labels.node)
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("label")))
+        # A node's link to itself brings its own label.
+        nearest = (links.join(labels, links.src == labels.node).groupBy(F.col("dst").alias("node"))
+                   .agg(F.min("label").alias("label"), F.max(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("_old")))
         named = labels.select(F.col("node").alias("_name"), F.col("label").alias("_next"))
-        old = labels.withColumnRenamed("label", "_old")
-        stepped = (nearest.join(named, nearest.label == named._name).join(old, "node")
+        stepped = (nearest.join(named, nearest.label == named._name)
                    .select("node", F.least("label", "_next").alias("label"), "_old").checkpoint(eager=True))
         changed = not stepped.where(F.col("label") != F.col("_old")).isEmpty()
         labels = stepped.select("node", "label")
