@@ -24,7 +24,6 @@ NO_PAIR = np.iinfo(np.int64).max
 REMEMBERED_TOKENS = 500_000
 BATCH_CHARACTERS = 8 << 20
 MERGED_TOGETHER = 8192
-LONG_SEQUENCE = 256
 _PRE_TOKENS = re.compile(" *[^ \n]+| +|\n")
 
 
@@ -56,7 +55,7 @@ class MergeTable:
                     pairs[left * self.size + right] = (rank, symbols[piece])
         self.keys = np.array(sorted(pairs), np.int64)
         self.ranks, self.joined = np.array([pairs[k] for k in self.keys.tolist()], np.int64).reshape(-1, 2).T
-        # A pair may be joined everywhere in a pre-token at once unless its union begins a pair that ranks no worse.
+        # Only if the union of a pair is part of one that ranks no worse can joins of the pair disturb each other.
         best_next = np.full(self.size, NO_PAIR)
         for part in (self.keys // self.size, self.keys % self.size):
             np.minimum.at(best_next, part, self.ranks)
@@ -74,19 +73,23 @@ class MergeTable:
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, at, -1)
 
-    def join_left_to_right(self, symbols: list[int], rank: int) -> list[int]:
-        """Join pairs of this rank from the left, one by one, until none is left or a better one appears."""
-        done: list[int] = []
-        for n, symbol in enumerate(symbols):
-            done.append(symbol)
-            while len(done) > 1:
-                at = int(self.find(np.array(done[-2:-1]), np.array(done[-1:]))[0])
-                if at < 0 or self.ranks[at] > rank:
-                    break
-                if self.ranks[at] < rank:
-                    return done + symbols[n + 1:]
-                done[-2:] = [int(self.joined[at])]
-        return done
+    def in_turn(self, symbols: np.ndarray, owner: np.ndarray, pair: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """Those of the hits, all of a pre-token's best rank, that are joined before a pair that ranks no worse appears.
+
+        Pairs of one rank are joined from the left. Each join makes two new pairs, one with the symbol before it, which may
+        just have been joined itself, and one with the symbol behind it, which is still as it was.
+        """
+        joined, rank = self.joined[pair[hits]], self.ranks[pair[hits]]
+        before, behind = np.maximum(hits - 1, 0), np.minimum(hits + 2, len(symbols) - 1)
+        touching = np.r_[False, hits[1:] == hits[:-1] + 2]
+        new = (self.find(np.where(touching, np.roll(joined, 1), symbols[before]), joined), self.find(joined, symbols[behind]))
+        inside = ((hits > 0) & (owner[before] == owner[hits]), (hits + 2 < len(symbols)) & (owner[behind] == owner[hits]))
+        early = np.zeros(len(hits), bool)
+        for found, valid in zip(new, inside, strict=True):
+            early |= valid & (found >= 0) & (self.ranks[found] <= rank)
+        earlier = np.cumsum(early) - early
+        first = np.flatnonzero(np.r_[True, owner[hits[1:]] != owner[hits[:-1]]])
+        return hits[earlier == np.repeat(earlier[first], np.diff(np.r_[first, len(hits)]))]
 
     def count(self, tokens: list[str]) -> np.ndarray:
         """Number of pieces of each pre-token, in which blanks are written as the model does."""
@@ -107,22 +110,12 @@ class MergeTable:
                 symbols, owner, pair = symbols[keep], owner[keep], pair[keep]
                 continue
             hits = np.flatnonzero(rank == np.repeat(best, lengths))
-            first = np.r_[True, owner[hits[1:]] != owner[hits[:-1]]]
-            single = self.stepwise[pair[hits]]
-            long = np.flatnonzero(first & single & (lengths[np.searchsorted(starts, hits, "right") - 1] > LONG_SEQUENCE))
-            if len(long):
-                place = int(np.searchsorted(starts, hits[long[0]], "right")) - 1
-                begin, end = starts[place], starts[place] + lengths[place]
-                merged = np.array(self.join_left_to_right(symbols[begin:end].tolist(), int(best[place])))
-                symbols = np.r_[symbols[:begin], merged, symbols[end:]]
-                owner = np.r_[owner[:begin], np.full(len(merged), owner[begin]), owner[end:]]
-                fresh = np.r_[self.find(merged[:-1], merged[1:]), -1]
-                pair = np.r_[pair[:begin], fresh, pair[end:]]
-                continue
             # Of neighbouring hits, which share a symbol, every second one is joined.
             run = np.flatnonzero(np.r_[True, hits[1:] != hits[:-1] + 1])
             offset = np.arange(len(hits)) - np.repeat(run, np.diff(np.r_[run, len(hits)]))
-            hits = hits[np.where(single, first, offset % 2 == 0)]
+            hits = hits[offset % 2 == 0]
+            if self.stepwise[pair[hits]].any():
+                hits = self.in_turn(symbols, owner, pair, hits)
             symbols[hits] = self.joined[pair[hits]]
             keep = np.ones(len(symbols), bool)
             keep[hits + 1] = False

@@ -58,6 +58,17 @@ def test_token_counts_equal_the_library(docs, none, texts):
     assert token_counts.count_tokens(none).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "aeinrst", "-=", "ab\u00e9\u4e2d"])
+def test_token_counts_of_words_without_end(letters):
+    """Random letters without a blank, made up for the test: long words, and many short ones against the library."""
+    draw = random.Random(7)
+    texts = ["".join(draw.choices(letters, k=k)) for k in (*range(1, 400), 30_000)]
+    with open(token_counts.default_model(), "rb") as file:
+        model = file.read()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    assert token_counts.TokenCounter(model).count(texts) == [len(ids) for ids in library.encode(texts)]
+
+
 def test_packing_is_whole_and_gapless(docs, none, texts):
     library = Tokenizer.from_file(packing.default_tokenizer())
     rows = packing.pack_documents(docs, capacity=512, with_ids=True).collect()
