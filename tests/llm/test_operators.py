@@ -244,6 +244,38 @@ def test_top_products_against_all_products(spark):
         best = sorted((-int(kept[query] @ v), i) for i, v in kept.items() if i != query)[:10]
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == best
     assert nearest.top_products(vectors.limit(0), vectors).count() == 0
+    assert nearest.top_products(vectors, vectors.limit(0)).count() == 0
+
+
+def _clustered(rows, seed):
+    """Vectors in ten tight clusters, made up for the test."""
+    draw = np.random.default_rng(seed)
+    middles = np.random.default_rng(0).normal(size=(10, 16)) * 1000
+    return np.floor(middles[np.arange(rows) % 10] + draw.normal(size=(rows, 16)) * 20).astype(np.int64)
+
+
+def test_few_queries_on_clusters_need_few_products():
+    data, queries = _clustered(5000, 1), _clustered(80, 2)
+    ids, scores, products = nearest.best_products(queries, np.full(80, -1), data, np.arange(5000), 10)
+    every = queries @ data.T
+    assert (scores == -np.sort(-every, axis=1)[:, :10]).all() and (np.take_along_axis(every, ids, 1) == scores).all()
+    assert products < 0.4 * every.size
+
+
+def test_queries_reach_only_cells_that_can_beat_their_floor(spark):
+    data, queries = _clustered(3000, 3), _clustered(40, 4)
+    data[:1000] = data[0]  # A third of all rows are equal.
+    cells = nearest.Cells(data[[0, *range(1001, 1030)]].astype(float))
+    cell, distance = cells.nearest(data.astype(float))
+    cells.radii = np.array([distance[cell == n].max(initial=-1) for n in range(30)])
+    sent = [cells.reaching(q.astype(float), np.sort(data @ q)[-10]) for q in queries]
+    assert all(set(cell[data @ q >= np.sort(data @ q)[-10]]) <= set(reached) for q, reached in zip(queries, sent, strict=True))
+    assert np.mean([len(reached) for reached in sent]) < 15
+    frame = lambda rows, start: spark.createDataFrame([(start + n, v) for n, v in enumerate(rows.tolist())], "vec_id long, vector array<long>")
+    found = nearest.top_products(frame(queries, 10_000), frame(data, 0), data_rows=100, query_rows=7).collect()
+    for n, query in enumerate(queries):
+        best = sorted((-int(score), i) for i, score in enumerate(data @ query))[:10]
+        assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 10_000 + n] == best
 
 
 def test_languages_held_out(spark, none):
