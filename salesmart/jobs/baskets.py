@@ -38,3 +38,12 @@ def addon_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = apply_incoming_lines(wh, read_input(spark, data_dir, "incoming_lines", source_row=True), "lines-incoming_lines")
     live = rows_with_keys(context.fact_rows(wh), verdicts.where("status = 'accepted'"), "order_id")
     return baskets.addon_recommendations(live, context.fact_rows(loaded))
+
+
+def addon_recommendations_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks of types hidden from the baskets of the last four weeks, by recommendations and by popularity."""
+    return baskets.addon_recommendations_accuracy(context.fact(spark, data_dir))
+
+
+def menu_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.menu_trim(context.fact(spark, data_dir))

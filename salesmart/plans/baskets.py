@@ -110,22 +110,82 @@ def co_purchase_rank(fact: DataFrame, damping: float = DAMPING) -> DataFrame:
                          F.rank().over(by_score).cast("int").alias("score_rank"))
 
 
-def addon_recommendations(orders: DataFrame, past: DataFrame, n: int = 3) -> DataFrame:
-    """Up to ``n`` further types for each order, from fact rows of the live ``orders`` and of ``past`` ones.
+def _ranked_addons(live: DataFrame, past: DataFrame) -> DataFrame:
+    """`items` and `ranked`, all further types best first, for each distinct basket of `live`, learned from fact rows `past`.
 
-    A type scores the largest confidence with which past baskets that hold one of the order's types hold it too;
-    ``because_of`` is that type. Equal baskets are served once.
+    Entries hold `below` (minus the score), `type_id` and `because_of`.
     """
     pairs = product_pair_affinity(past)
     rules = (pairs.select(F.col("type_a").alias("because_of"), F.col("type_b").alias("type_id"), F.col("confidence_a_b").alias("score"))
              .unionByName(pairs.select(F.col("type_b").alias("because_of"), F.col("type_a").alias("type_id"),
                                        F.col("confidence_b_a").alias("score"))))
-    live = baskets(orders)
     held = live.select("items").distinct().select("items", F.explode("items").alias("because_of"))
     found = (held.join(small_side(rules), "because_of").where(~F.array_contains("items", F.col("type_id")))
              .groupBy("items", "type_id").agg(F.min(F.struct((-F.col("score")).alias("below"), "because_of")).alias("best")))
-    # At most one entry per menu type, of which the first few stay.
-    ranked = found.groupBy("items").agg(F.slice(F.array_sort(F.collect_list(
-        F.struct("best.below", "type_id", "best.because_of"))), 1, n).alias("chosen"))
-    return (live.join(ranked, "items").select("order_id", F.posexplode("chosen").alias("_place", "_add"))
+    # At most one entry per menu type.
+    return found.groupBy("items").agg(F.array_sort(F.collect_list(F.struct("best.below", "type_id", "best.because_of"))).alias("ranked"))
+
+
+def addon_recommendations(orders: DataFrame, past: DataFrame, n: int = 3) -> DataFrame:
+    """Up to ``n`` further types for each order, from fact rows of the live ``orders`` and of ``past`` ones.
+
+    A type scores the largest confidence with which past baskets that hold one of the order's types hold it too;
+    ``because_of`` is that type. Equal baskets are served once.
+    """
+    live = baskets(orders)
+    chosen = _ranked_addons(live, past).select("items", F.slice("ranked", 1, n).alias("chosen"))
+    return (live.join(chosen, "items").select("order_id", F.posexplode("chosen").alias("_place", "_add"))
             .select("order_id", (F.col("_place") + 1).alias("rank"), "_add.type_id", (-F.col("_add.below")).alias("score"), "_add.because_of"))
+
+
+def addon_recommendations_accuracy(fact: DataFrame, days: int = 28) -> DataFrame:
+    """Where recommendations and plain popularity rank each type hidden from a basket of the last ``days`` days.
+
+    Both learn from the orders before these days. A rank is NULL if the type is not among those ranked.
+    """
+    dated = fact.where(F.col("order_date").isNotNull())
+    recent = F.col("order_date") > F.date_sub(dated.agg(F.max("order_date")).scalar(), days)
+    past = dated.where(~recent)
+    held = baskets(dated.where(recent)).where(F.size("items") > 1)
+    hidden = held.select("order_id", F.explode("items").alias("hidden_type_id"), F.col("items").alias("_all")).select(
+        "order_id", "hidden_type_id", F.array_remove("_all", F.col("hidden_type_id")).alias("items"))
+    ranked = _ranked_addons(hidden, past).select("items", F.col("ranked.type_id").alias("_ranked"))
+    orders = basket_patterns(past).select("n", F.explode("items").alias("type_id")).groupBy("type_id").agg(F.sum("n").alias("n"))
+    # One entry per menu type.
+    popular = orders.agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("below"), "type_id"))).alias("types")).select("types.type_id").scalar()
+    place = lambda types: F.nullif(F.array_position(types, F.col("hidden_type_id")), F.lit(0)).cast("int")
+    return hidden.join(ranked, "items", "left").select(
+        "order_id", "hidden_type_id", place(F.col("_ranked")).alias("rank"), place(F.array_except(popular, "items")).alias("baseline_rank"))
+
+
+def hit_rates(ranks: DataFrame, n: int = 3) -> DataFrame:
+    """Share of hidden types among the first ``n``, for recommendations and for plain popularity."""
+    share = lambda rank: F.avg(F.coalesce((F.col(rank) <= n).cast("int"), F.lit(0)))
+    return ranks.agg(share("rank").alias("recommended"), share("baseline_rank").alias("popular"))
+
+
+def menu_trim(fact: DataFrame) -> DataFrame:
+    """The order in which to drop types so that each step leaves as many past baskets as possible served in full.
+
+    Each pass counts the baskets still served per type and drops the type in fewest of them, after all those in none. The
+    menu bounds the passes and the rows that reach the driver.
+    """
+    spark = fact.sparkSession
+    ensure_checkpoint_dir(spark)
+    patterns = basket_patterns(fact).checkpoint()
+    holding = lambda served: {r["type_id"]: r["n"] for r in served.select("n", F.explode("items").alias("type_id"))
+                              .groupBy("type_id").agg(F.sum("n").alias("n")).collect()}
+    total = served = patterns.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    counts, steps = holding(patterns), []
+    left = sorted(counts)
+    while left:
+        unused = [t for t in left if t not in counts]
+        for dropped in unused or [min(left, key=lambda t: (counts[t], t))]:
+            lost = counts.get(dropped, 0)
+            served -= lost
+            left.remove(dropped)
+            steps.append((len(steps) + 1, dropped, lost, served / total))
+        if not unused:
+            gone = F.array(*(F.lit(t) for _, t, _, _ in steps))
+            counts = holding(patterns.where(~F.arrays_overlap("items", gone))) if served else {}
+    return spark.createDataFrame(steps, "step int, type_id string, orders_lost long, served_share double")
