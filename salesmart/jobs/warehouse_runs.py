@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.jobs import context
 from salesmart.jobs.ingest import apply_incoming_lines, apply_order_requests
 from salesmart.plans import marts
-from salesmart.plans.fact import build_fact
+from salesmart.plans.fact import MONTH, build_fact
 from salesmart.schemas import INPUT_SCHEMAS
 from salesmart.sources import text_files
 from salesmart.sources.tables import read_input
@@ -70,8 +70,8 @@ def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
         audit = context.run_load(spark, data_dir, wh, name)
         stages.append(_stage(f"load_{name}", read_input(spark, data_dir, name), audit))
     fact = build_fact(context.kept(wh, "sales_orders"), context.kept(wh, "sales_lines"),
-                      context.kept(wh, "products"), context.kept(wh, "product_types"))
-    wh.save(fact, context.FACT, partition_by=["order_year", "order_month"])
+                      context.kept(wh, "products"), context.kept(wh, "product_types"), by_month=True)
+    wh.save(fact, context.FACT, partition_by=MONTH)
     stages.append(_stage("build_sales_fact", context.kept(wh, "sales_lines"), None))
     incoming = read_input(spark, data_dir, "incoming_lines", source_row=True)
     verdicts = apply_incoming_lines(wh, incoming, "lines-incoming_lines")
@@ -101,8 +101,8 @@ def csv_round_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         back = text_files.read_back(spark, path, INPUT_SCHEMAS[name], dialect)
         wh.save(context.LOAD_RULES[name][0](back), context.audit_table(name), partition_by=["status"])
     fact = build_fact(context.kept(wh, "sales_orders"), context.kept(wh, "sales_lines"),
-                      context.kept(wh, "products"), context.kept(wh, "product_types"))
-    wh.save(fact, context.FACT, partition_by=["order_year", "order_month"])
+                      context.kept(wh, "products"), context.kept(wh, "product_types"), by_month=True)
+    wh.save(fact, context.FACT, partition_by=MONTH)
     return wh.read_base(context.FACT).select(*context.FACT_COLUMNS)
 
 
@@ -118,7 +118,7 @@ def build_from_text_exports(spark: SparkSession, folder: str) -> Warehouse:
         rows = text_files.read_tolerant(spark, f"{folder.rstrip('/')}/{name}", INPUT_SCHEMAS[name], dialect)
         wh.save(context.LOAD_RULES[name][0](rows), context.audit_table(name), partition_by=["status"])
     fact = build_fact(context.kept(wh, "sales_orders"), context.kept(wh, "sales_lines"),
-                      context.kept(wh, "products"), context.kept(wh, "product_types"))
-    wh.save(fact, context.FACT, partition_by=["order_year", "order_month"])
+                      context.kept(wh, "products"), context.kept(wh, "product_types"), by_month=True)
+    wh.save(fact, context.FACT, partition_by=MONTH)
     wh.flush_manifest()
     return wh

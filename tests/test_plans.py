@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import itertools
 
 import pytest
 
@@ -45,3 +46,16 @@ def test_fact_joins_menu_by_broadcast_and_orders_by_sort_merge(spark, sf001):
                             context.kept(wh, "products"), context.kept(wh, "product_types")))
     assert "SortMergeJoin" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_stored_fact_rows_move_without_menu_texts(spark, sf001):
+    from salesmart.jobs import context
+    from salesmart.plans.fact import build_fact
+    wh = context.loaded(spark, sf001)
+    tables = [context.kept(wh, name) for name in ("sales_orders", "sales_lines", "products", "product_types")]
+    plan = build_fact(*tables, by_month=True)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    (at,) = [i for i, line in enumerate(plan) if "RebalancePartitions" in line]
+    moved = list(itertools.takewhile(lambda line: depth(line) > depth(plan[at]), plan[at + 1:]))
+    assert moved and not any("ingredients" in line for line in moved)
+    assert any("ingredients" in line for line in plan[:at])
