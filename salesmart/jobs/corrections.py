@@ -9,7 +9,7 @@ from salesmart.jobs import context
 from salesmart.jobs.ingest import apply_order_requests
 from salesmart.operators.broadcast import rows_with_keys, small_side
 from salesmart.plans import corrections, repair
-from salesmart.plans.fact import order_dimension
+from salesmart.plans.fact import MENU_COLUMNS, MONTH, order_dimension, with_menu
 from salesmart.schemas import FACT_COLUMNS
 from salesmart.sources.tables import read_input
 from salesmart.sources.warehouse import Warehouse
@@ -42,7 +42,9 @@ def correct_headers(wh: Warehouse) -> DataFrame:
     touched = F.lit(False)
     for year, month in months.collect():
         touched |= F.col("order_year").eqNullSafe(year) & F.col("order_month").eqNullSafe(month)
-    wh.save(corrections.corrected_fact(fact.where(touched), stored), context.CORRECTED_FACT, partition_by=["order_year", "order_month"])
+    corrected = corrections.corrected_fact(fact.where(touched).drop(*MENU_COLUMNS), stored)
+    menu = context.kept(wh, "products"), context.kept(wh, "product_types")
+    wh.save(with_menu(corrected, *menu, by_month=True), context.CORRECTED_FACT, partition_by=MONTH)
     wh.save(months, context.CORRECTED_MONTHS)
     wh.flush_manifest()
     lines = rows_with_keys(context.fact_rows(wh).select("order_id"), stored, "order_id").groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))

@@ -7,7 +7,8 @@ import pytest
 
 from salesmart.jobs import context, corrections
 from salesmart.jobs.ingest import apply_incoming_lines, apply_order_requests
-from salesmart.plans.fact import build_fact
+from salesmart.plans.corrections import corrected_fact
+from salesmart.plans.fact import MENU_COLUMNS, build_fact
 from salesmart.plans.repair import suggest_products
 from salesmart.sources.tables import read_input
 from tests.compare import assert_same_rows
@@ -94,6 +95,15 @@ def test_only_months_of_corrected_orders_are_written(spark, corrected_dir):
     assert months == {(2015, 1), (2015, 2), (2015, 5), (2015, 3), (2016, 3), (None, None)}
 
 
+def test_corrections_need_no_menu_columns(spark, corrected_dir):
+    """Months are written anew from rows without the menu's texts, which they get last."""
+    wh = context.loaded(spark, corrected_dir).overlay()
+    corrections.correct_headers(wh)
+    fact, stored = wh.read_base(context.FACT), wh.read_base(context.HEADER_CORRECTIONS)
+    bare = corrected_fact(fact.drop(*MENU_COLUMNS), stored)
+    assert_same_rows(bare.collect(), corrected_fact(fact, stored).select(*bare.columns).collect(), bare.columns)
+
+
 def test_replayed_requests_are_settled_once(spark, sf001):
     wh = context.loaded(spark, sf001).overlay()
     apply_order_requests(wh, read_input(spark, sf001, "order_requests"), "requests")
