@@ -117,7 +117,7 @@ def merge_new_headers(wh: Warehouse, rows: DataFrame, batch_id: str) -> DataFram
 # --- jobs -----------------------------------------------------------------
 
 def reject_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = context.loaded(spark, data_dir)
+    wh = context.with_products(spark, data_dir)
     return ingest.reject_unknown_products(read_input(spark, data_dir, "incoming_lines", source_row=True),
                                           context.kept(wh, "products"))
 

@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.jobs import context, marts, warehouse_runs
+from salesmart.jobs import context, marts, streams, warehouse_runs
 from salesmart.operators.graph import connected_components
 from salesmart.plans import quality
 from salesmart.plans.ingest import generate_requests
@@ -79,3 +79,12 @@ def test_fact_files_follow_months_not_tasks(spark, sf001):
     fact = wh.read_base(context.FACT)
     months = fact.select("order_year", "order_month").distinct().count()
     assert len(fact.inputFiles()) <= 2 * months
+
+
+def test_request_monitors_load_no_sales(spark, small_dir):
+    expected = streams.stream_reject_monitor(spark, small_dir).count()
+    for name in ("sales_orders", "sales_lines"):
+        os.remove(f"{small_dir}/{name}.parquet")
+    assert streams.stream_reject_monitor(spark, small_dir).count() == expected > 0
+    assert streams.stream_hourly_sales(spark, small_dir).count() > 0
+    assert streams.stream_dedup_requests(spark, small_dir).count() > 0
