@@ -89,6 +89,13 @@ def test_segments_assign_each_order_to_its_nearest_centre(fact):
     assert out.select("order_id").distinct().count() == out.count()
 
 
+def test_many_baskets_are_dealt_out_to_more_tasks(spark, fact):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    dealt = clusters.basket_mix(fact, lines_per_task=fact.count() // tasks)
+    assert dealt.rdd.getNumPartitions() >= tasks
+    assert dealt.exceptAll(clusters.basket_mix(fact)).isEmpty() and dealt.count() == clusters.basket_mix(fact).count()
+
+
 def test_segment_profile_matches_per_order_rows(fact):
     from salesmart.plans import reports
     segments = clusters.basket_clusters(fact)
