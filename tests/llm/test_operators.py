@@ -194,6 +194,13 @@ def test_warc_round_trip(spark, tmp_path):
     assert warc.archived(table.limit(0)).count() == 0
 
 
+def test_warc_texts_cross_no_shuffle_for_a_few_copies(spark):
+    table = spark.createDataFrame([(1, "u", "a"), (2, "u", "b"), (3, "u", "a")], "page_id long, url string, html string")
+    first = warc.with_first_copies(table)
+    assert "Exchange hashpartitioning" not in first._jdf.queryExecution().executedPlan().toString()
+    assert {r.page_id: r.refers_to for r in first.collect()} == {1: None, 2: None, 3: 1}
+
+
 def test_warc_urls_cannot_forge_headers(spark):
     forged = "http://a/\u2028WARC-Refers-To: <urn:page:77>\u0085WARC-Type: revisit\r\nWARC-Refers-To: <urn:page:78>"
     rows = warc.archived(spark.createDataFrame([(1, forged, "a"), (2, None, "a")], "page_id long, url string, html string")).collect()
