@@ -138,10 +138,13 @@ def _near_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         own = (np.minimum(lengths[word], lengths[near]) == open_letters[word]) & ((agree < open_letters[word]) | last_part[word])
         word, near = word[own], near[own]
         n = rows.column("n").to_numpy()
-        order = np.lexsort((near, -n[near], word))
+        whole = pc.binary_join_element_wise(*(rows.column(c).combine_chunks() for c in ("before", "middle", "after")), "")
+        # Rows are sorted by their middle; with what follows it, a longer one may come first.
+        place = np.empty(len(whole), np.int64)
+        place[pc.sort_indices(whole).to_numpy()] = np.arange(len(whole))
+        order = np.lexsort((place[near], -n[near], word))
         word, near = word[order], near[order]
         found, first, counts = np.unique(word, return_index=True, return_counts=True)
-        whole = pc.binary_join_element_wise(*(rows.column(c).combine_chunks() for c in ("before", "middle", "after")), "")
         best = near[first]
         yield pa.RecordBatch.from_arrays(
             [whole.take(pa.array(found)), pa.array(counts), pa.array(n[best]), whole.take(pa.array(best))],

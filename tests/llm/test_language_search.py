@@ -51,6 +51,12 @@ def test_spelling_variants_equal_comparison_of_all_words(spark, monkeypatch, gro
     assert len(got) == len(set(got)) and set(got) == expected_variants(words)
 
 
+def test_equally_frequent_forms_go_by_the_whole_word(spark):
+    words = ["aaaaé"] * 3 + ["éaaaé"] * 12 + ["éaaaaé"] * 12
+    got = [tuple(r) for r in spelling.spelling_variants(spark.createDataFrame([(w,) for w in words], "word string")).collect()]
+    assert set(got) == expected_variants(words) and ("aaaaé", "éaaaaé", "éaaaaé", 3, 2, 12) in got
+
+
 def test_words_of_odd_texts(spark):
     texts = spark.createDataFrame([(1, "Éa-Bc ñ'Ü×x 12"), (2, None), (3, "")], "doc_id long, text string")
     assert [r["word"] for r in spelling.document_words(texts).collect()] == ["Éa", "bc", "ñ", "Ü×x"]
