@@ -12,13 +12,13 @@
 
 Rows are exported in file order (a range-partitioned sort on the position),
 so that reading the part files back in their order gives the original order.
-On reading, a row's position is the triple (file, split start, place in
-the split), which orders rows exactly as they lie in the files.
+On reading, a row's position is the triple (number of the file, split start,
+place in the split), which orders rows exactly as they lie in the files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -84,6 +84,21 @@ def export(df: DataFrame, path: str, dialect: dict[str, str], order: str = "sour
     ordered.write.mode("overwrite").options(**dialect).csv(path)
 
 
+def _positioned(scan: DataFrame, path: str, columns: list[str], position: str) -> DataFrame:
+    """``columns`` of a scan of the text files in ``path`` and each row's ``position``.
+
+    Every row is sorted and stored with its position, so that holds the file's number instead of its long path.
+    """
+    # One row per file; their contents are not read.
+    paths = scan.sparkSession.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("_path"))
+    files = paths.select("_path", F.row_number().over(Window.orderBy(file_order_column(F.col("_path")))).alias("_file"))
+    placed = scan.select(*columns, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+                         F.monotonically_increasing_id().alias("_place"))
+    number = F.coalesce("_file", F.raise_error(F.concat(F.lit("file appeared while reading: "), F.col("_path"))).cast("int"))
+    return placed.join(F.broadcast(files), "_path", "left").select(
+        *columns, F.struct(number.alias("file"), F.col("_start").alias("start"), F.col("_place").alias("place")).alias(position))
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType, dialect: dict[str, str],
               position: str = "source_row") -> DataFrame:
     """Read an export with its declared schema; malformed rows fail the read.
@@ -99,9 +114,7 @@ def read_back(spark: SparkSession, path: str, schema: StructType, dialect: dict[
     df = spark.read.schema(schema).options(**options).option("mode", "FAILFAST").csv(path)
     if dialect is QUOTED:
         df = df.withColumns({c: from_windows_1252_bytes(F.col(c)) for c in _text_columns(df)})
-    return df.select(*schema.names, F.struct(
-        file_order_column(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("place")).alias(position))
+    return _positioned(df, path, schema.names, position)
 
 
 MALFORMED = "_malformed"
@@ -125,6 +138,4 @@ def read_tolerant(spark: SparkSession, path: str, schema: StructType, dialect: d
     if dialect is QUOTED:
         df = df.withColumns({c: from_windows_1252_bytes(F.col(c)) for c in schema.names
                              if schema[c].dataType.typeName() == "string"})
-    return df.select(*wide.names, F.struct(
-        file_order_column(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("place")).alias(position))
+    return _positioned(df, path, wide.names, position)

@@ -59,3 +59,14 @@ def test_stored_fact_rows_move_without_menu_texts(spark, sf001):
     moved = list(itertools.takewhile(lambda line: depth(line) > depth(plan[at]), plan[at + 1:]))
     assert moved and not any("ingredients" in line for line in moved)
     assert any("ingredients" in line for line in plan[:at])
+
+
+def test_stored_fact_rows_are_sorted_without_menu_texts(spark, sf001):
+    from salesmart.jobs import context
+    from salesmart.plans.fact import build_fact
+    wh = context.loaded(spark, sf001)
+    tables = [context.kept(wh, name) for name in ("sales_orders", "sales_lines", "products", "product_types")]
+    plan = build_fact(*tables, by_month=True)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    (moved,) = [i for i, line in enumerate(plan) if "RebalancePartitions" in line]
+    (by_month,) = [i for i, line in enumerate(plan[:moved]) if "Sort [order_year" in line]
+    assert any("Join LeftOuter" in line for line in plan[:by_month])

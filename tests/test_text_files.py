@@ -89,3 +89,15 @@ def test_part_numbers_order_files(spark):
     by_name = spark.createDataFrame([(p,) for p in paths], "path string").orderBy(file_order_column(F.col("path")))
     expected = ["/w/other.csv", "/x/part-00001-c.csv", "/x/part-99999-b.csv", "/x/part-100000-a.csv"]
     assert [r["path"] for r in by_name.collect()] == sorted(paths, key=file_order) == expected
+
+
+def test_positions_are_numbers_in_file_order(spark):
+    folder = tempfile.mkdtemp(prefix="salesmart text é%-")
+    for part in (100000, 99999, 7):
+        with open(f"{folder}/part-{part:05d}-x.csv", "w") as out:
+            out.write(f"order_id,order_date,order_time\n{part},,\n{part + 1000000},,\n")
+    for read in (text_files.read_back, text_files.read_tolerant):
+        back = read(spark, folder, SALES_ORDERS, text_files.PLAIN)
+        assert {f.dataType.typeName() for f in back.schema["source_row"].dataType} <= {"integer", "long"}
+        assert [r["order_id"] for r in back.orderBy("source_row").collect()] == [
+            7, 1000007, 99999, 1099999, 100000, 1100000]
